@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from shelfwise.operators import cooccurrence as co
 from shelfwise.operators import recommend as rec
 from shelfwise.session import cut_lineage, fresh_dir
-from shelfwise.sources.events import DEFAULT_ACTIONS, validate_events
+from shelfwise.sources.events import DEFAULT_ACTIONS, read_clean_events, read_events, validate_events
+from shelfwise.sources.events import ingest_action_events as ingest_events
 from shelfwise.sources.tables import publish_version, read_table, write_table
 
 
@@ -66,6 +67,19 @@ def serving_index(model: DataFrame, properties: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- #
 
 
+def ingest_action_events(
+    spark: SparkSession,
+    tables_dir: str,
+    output_root: str | None = None,
+    actions: Sequence[str] = DEFAULT_ACTIONS,
+) -> DataFrame:
+    """Validate and deduplicate the raw log; write the clean table (by event
+    date) and the quarantine of invalid rows with their reason."""
+    root = output_root or fresh_dir(spark, "event-ingest")
+    ingest_events(read_events(spark, f"{tables_dir.rstrip('/')}/action_events.parquet"), f"{root}/clean", f"{root}/quarantine", actions)
+    return read_clean_events(spark, f"{root}/clean")
+
+
 def select_actions(spark: SparkSession, tables_dir: str, actions: Sequence[str] = DEFAULT_ACTIONS) -> DataFrame:
     """Valid user actions; rejected rows are counted and written to a quarantine table."""
     accepted, rejected = co.select_actions(load_events(spark, tables_dir), actions)
@@ -326,6 +340,17 @@ bought AS (SELECT DISTINCT "user", target AS item FROM actions WHERE action = 'p
 
 _PIPELINE = ",".join([ACTIONS_CTE, CAPPED_CTE, LLR_CTE, MODEL_CTE, PROPERTIES_CTE, INDEX_CTE, HISTORY_CTE])
 
+INGEST_ACTION_EVENTS_SQL = """
+SELECT DISTINCT * FROM action_events
+WHERE entity_id <> '' AND (
+  (event IN ('purchase', 'view') AND entity_type = 'user' AND target_entity_id IS NOT NULL AND target_entity_id <> '')
+  OR (event = '$unset' AND entity_type = 'item' AND json_type(try_cast(properties AS JSON)) = 'OBJECT')
+  OR (event = '$set' AND entity_type = 'item' AND coalesce((
+        SELECT m IS NOT NULL
+           AND len(list_filter(map_values(m), lambda x: x IS NULL)) = 0
+           AND len(list_filter(flatten(map_values(m)), lambda x: x IS NULL)) = 0
+        FROM (SELECT try_cast(try_cast(properties AS JSON) AS MAP(VARCHAR, VARCHAR[])) AS m)), false))
+)"""
 SELECT_ACTIONS_SQL = f"WITH {ACTIONS_CTE} SELECT event_id, action, \"user\", target, ts FROM actions"
 USER_UNIVERSE_SQL = f'WITH {ACTIONS_CTE} SELECT DISTINCT "user" FROM actions'
 CAP_INTERACTIONS_SQL = f'WITH {ACTIONS_CTE},{CAPPED_CTE} SELECT action, "user", target FROM capped'
