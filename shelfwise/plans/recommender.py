@@ -22,6 +22,7 @@ from shelfwise.session import cut_lineage, fresh_dir
 from shelfwise.sources.events import DEFAULT_ACTIONS, read_clean_events, read_events, validate_events
 from shelfwise.sources.events import ingest_action_events as ingest_events
 from shelfwise.sources.tables import publish_version, read_table, write_table
+from shelfwise.streaming.events import stream_ingest_action_events as stream_ingest
 
 
 # --------------------------------------------------------------------------- #
@@ -80,6 +81,20 @@ def ingest_action_events(
     return read_clean_events(spark, f"{root}/clean")
 
 
+def stream_ingest_action_events(
+    spark: SparkSession,
+    tables_dir: str,
+    output_root: str | None = None,
+    actions: Sequence[str] = DEFAULT_ACTIONS,
+) -> DataFrame:
+    """Ingest ``action_events`` as a stream with a checkpoint; returns the
+    clean table accumulated over all batches."""
+    root = output_root or fresh_dir(spark, "event-stream")
+    return stream_ingest(
+        spark, tables_dir, f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint", actions, "action_events.parquet"
+    )
+
+
 def select_actions(spark: SparkSession, tables_dir: str, actions: Sequence[str] = DEFAULT_ACTIONS) -> DataFrame:
     """Valid user actions; rejected rows are counted and written to a quarantine table."""
     accepted, rejected = co.select_actions(load_events(spark, tables_dir), actions)
@@ -351,6 +366,7 @@ WHERE entity_id <> '' AND (
            AND len(list_filter(flatten(map_values(m)), lambda x: x IS NULL)) = 0
         FROM (SELECT try_cast(try_cast(properties AS JSON) AS MAP(VARCHAR, VARCHAR[])) AS m)), false))
 )"""
+STREAM_INGEST_ACTION_EVENTS_SQL = INGEST_ACTION_EVENTS_SQL
 SELECT_ACTIONS_SQL = f"WITH {ACTIONS_CTE} SELECT event_id, action, \"user\", target, ts FROM actions"
 USER_UNIVERSE_SQL = f'WITH {ACTIONS_CTE} SELECT DISTINCT "user" FROM actions'
 CAP_INTERACTIONS_SQL = f'WITH {ACTIONS_CTE},{CAPPED_CTE} SELECT action, "user", target FROM capped'
