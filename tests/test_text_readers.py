@@ -135,3 +135,35 @@ def test_ratings_export_writes_header_per_file(spark, tmp_path):
             first = fh.readline().rstrip("\n")
         assert first in ("customer\tasin\trating", "")
     assert tf.read_ratings(spark, str(tmp_path / "e")).filter(F.col("customer") == "C1").count() == 1
+
+
+def test_product_dump_records(spark, tmp_path):
+    # made-up records: a preamble, CRLF line ends, "Id:" inside a title,
+    # a malformed review line and a discontinued product
+    text = (
+        "# Full information\r\nTotal items: 3\r\n\r\n"
+        "Id:   7\r\nASIN: X000000007\r\n  title: Field Notes: Id: Rivers\r\n  group: Book\r\n"
+        "  salesrank: 1200\r\n  similar: 2  X000000003  X000000009\r\n  categories: 1\r\n"
+        "   |Books[1]|Outdoors[20]|Rivers[31]\r\n"
+        "  reviews: total: 3  downloaded: 2  avg rating: 4.5\r\n"
+        "    2004-7-8  cutomer: C01  rating: 5  votes:  10  helpful:   9\r\n"
+        "    garbage review line\r\n"
+        "    2004-12-31  cutomer: C02  rating: 4  votes:   0  helpful:   0\r\n\r\n"
+        "Id:   8\r\nASIN: X000000008\r\n  discontinued product\r\n\r\n"
+    )
+    _write(tmp_path / "dump" / "amazon.txt", text)
+    from shelfwise.sources.catalog import read_product_dump
+
+    rows = {r["id"]: r for r in read_product_dump(spark, str(tmp_path / "dump")).collect()}
+    assert set(rows) == {7, 8}
+    r = rows[7]
+    assert r["title"] == "Field Notes: Id: Rivers" and r["product_group"] == "Book" and r["salesrank"] == 1200
+    assert list(r["similar"]) == ["X000000003", "X000000009"]
+    assert list(r["categories"]) == ["|Books[1]|Outdoors[20]|Rivers[31]"]
+    assert [(v["date"], v["customer"], v["rating"], v["votes"]) for v in r["reviews"]] == [
+        ("2004-7-8", "C01", 5, 10),
+        ("2004-12-31", "C02", 4, 0),
+    ]
+    assert tuple(r["summary"]) == (3, 2, 4.5)
+    gone = rows[8]
+    assert gone["title"] is None and gone["salesrank"] == 0 and list(gone["similar"]) == [] and list(gone["reviews"]) == []
