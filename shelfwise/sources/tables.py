@@ -12,6 +12,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_collection(spark: SparkSession, path: str, schema, fmt: str = "json", id_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Scan a document collection with a declared schema (no inference) and
+    turn whole numbers stored as doubles into longs."""
+    df = spark.read.schema(schema).format(fmt).load(path)
+    for c in id_columns:
+        df = df.withColumn(c, df[c].cast("bigint"))
+    return df
+
+
+def union_datasets(*dfs: DataFrame) -> DataFrame:
+    """Concatenate datasets by column name, keeping duplicate rows."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet; ``append`` adds rows, ``overwrite`` replaces the table."""
     writer = df.write.mode(mode)

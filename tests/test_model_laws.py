@@ -160,3 +160,17 @@ def test_hashed_counts_sum_to_terms(spark, sf_tiny):
     assert {k: v for k, v in terms.items() if v} == dict(sums)
     vec = model_jobs.item_vectors(spark, sf_tiny).collect()
     assert all(len(r["features"]) == 1026 and r["features"][1024] == r["salesrank_value"] for r in vec)
+
+
+def test_recommend_for_given_users_reports_unknown(spark, sf_tiny):
+    flat = catalog_jobs.reviews(spark, sf_tiny).filter(F.col("customer").isNotNull())
+    ratings = flat.groupBy("customer", "asin").agg(F.avg(F.col("rating").cast("double")).alias("rating"))
+    users, items = als.build_id_map(ratings, "customer"), als.build_id_map(ratings, "asin")
+    model = als.fit_als(als.encode_ratings(ratings, users, items))
+    some = [r["key"] for r in users.orderBy("key").limit(2).collect()]
+    asked = spark.createDataFrame([(some[0],), (some[1],), ("nobody-here",)], "customer string")
+    out = als.recommend_for_users(model, asked, users, items).collect()
+    status = {r["customer"]: r["status"] for r in out}
+    assert status == {some[0]: "ok", some[1]: "ok", "nobody-here": "unknown user"}
+    assert [r for r in out if r["customer"] == "nobody-here"][0]["asin"] is None
+    assert sum(1 for r in out if r["customer"] == some[0]) == min(10, items.count())

@@ -167,3 +167,29 @@ def test_product_dump_records(spark, tmp_path):
     assert tuple(r["summary"]) == (3, 2, 4.5)
     gone = rows[8]
     assert gone["title"] is None and gone["salesrank"] == 0 and list(gone["similar"]) == [] and list(gone["reviews"]) == []
+
+
+def test_venue_files_take_city_from_file_name(spark, tmp_path):
+    _write(tmp_path / "v" / "alderbay.txt", "0000001\tCafe\t001 002\n0000002\tBar\t\n")
+    _write(tmp_path / "v" / "glenport.txt", "0000001\tDiner\t003  003\n")
+    got = sorted((r["city"], r["venue_id"], r["name"], tuple(r["features"])) for r in tf.read_venue_files(spark, str(tmp_path / "v")).collect())
+    assert got == [
+        ("alderbay", "0000001", "Cafe", ("001", "002")),
+        ("alderbay", "0000002", "Bar", ()),
+        ("glenport", "0000001", "Diner", ("003", "003")),
+    ]
+
+
+def test_item_features_zero_bad_numbers(spark, tmp_path):
+    _write(tmp_path / "f" / "a.tsv", "asin\ttitle\tgroup\tsalesrank\taverage_rating\tcategories\nA1\tT\tBook\tx\t4.5\tB\nA2\tU\tToy\t3\t\t\n")
+    got = {r["asin"]: (r["salesrank"], r["average_rating"]) for r in tf.read_item_features(spark, str(tmp_path / "f"), "zero").collect()}
+    assert got == {"A1": (0, 4.5), "A2": (3, 0.0)}
+
+
+def test_collection_reader_casts_ids(spark, tmp_path):
+    from shelfwise.sources.tables import read_collection, union_datasets
+
+    _write(tmp_path / "c" / "a.json", '{"productId": 12.0, "asin": "A"}\n{"productId": 7.0, "asin": "B"}\n')
+    df = read_collection(spark, str(tmp_path / "c"), "productId double, asin string", "json", ("productId",))
+    assert dict(df.dtypes)["productId"] == "bigint"
+    assert union_datasets(df, df).count() == 4
