@@ -290,14 +290,14 @@ def answer_requests(
     scored = score_terms(terms, index)
     if use_filters:
         clause_terms = filter_clause_terms(reqs, history, model)
-        passing = passing_items(clause_terms, index)
-        with_clauses = clause_terms.select("request_id").distinct()
-        unfiltered = scored.join(with_clauses, "request_id", "left_anti")
-        filtered = scored.join(
-            passing.filter(F.col("clauses_met") == F.col("clauses")).select("request_id", "item"),
-            ["request_id", "item"],
+        clause_counts = clause_terms.groupBy("request_id").agg(F.countDistinct("clause").alias("clauses"))
+        passing = passing_items(clause_terms, index).filter(F.col("clauses_met") == F.col("clauses"))
+        scored = (
+            scored.join(clause_counts, "request_id", "left")
+            .join(passing.select("request_id", "item", F.lit(True).alias("passes")), ["request_id", "item"], "left")
+            .filter(F.col("clauses").isNull() | F.col("passes").isNotNull())
+            .select("request_id", "item", "score")
         )
-        scored = unfiltered.unionByName(filtered)
     bound = reqs.agg(F.max("num")).first()[0] or 0
     ranked = rank_and_cut(scored.join(reqs.select("request_id", "num"), "request_id"), "num", max(int(bound), 1))
     purchased = purchased_pairs(actions, primary) if drop_purchased else None
