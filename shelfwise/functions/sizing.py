@@ -1,0 +1,16 @@
+"""Join-side sizing: broadcast a table only after its size is known."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A side with at most this many rows is shipped whole to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None) -> DataFrame:
+    """``broadcast(df)`` when its row count (given, or counted now) is within
+    ``max_rows``; otherwise the plain table, so Spark shuffles both sides."""
+    n = df.count() if rows is None else rows
+    return F.broadcast(df) if n <= max_rows else df

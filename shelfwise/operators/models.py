@@ -20,10 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.functions.sizing import broadcast_if_small
+
 SEED = 11
 MODEL_SEED = 7
 SPLIT_NAMES = {2: ["train", "test"], 3: ["train", "validation", "test"]}
 HEX_DIGITS = 15
+MAX_BROADCAST_CELLS = 50_000_000
 
 
 # --------------------------------------------------------------------------- #
@@ -74,24 +77,24 @@ def build_dictionaries(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def dictionary_encode(df: DataFrame, dictionaries: DataFrame) -> DataFrame:
     """Replace every dictionary column by its integer code; others unchanged.
 
-    Each column is a broadcast join with its (small) dictionary.
+    Each column is joined with its dictionary, broadcast when its counted
+    size allows (categorical columns have few values).
     """
-    cols = [r["column"] for r in dictionaries.select("column").distinct().collect()]
+    sizes = {r["column"]: r["n"] for r in dictionaries.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    cols = list(sizes)
     out = df
     for c in cols:
-        d = F.broadcast(
-            dictionaries.filter(F.col("column") == c).select(F.col("value").alias(c), F.col("code").alias(f"__{c}"))
-        )
-        out = out.join(d, c, "left")
+        d = dictionaries.filter(F.col("column") == c).select(F.col("value").alias(c), F.col("code").alias(f"__{c}"))
+        out = out.join(broadcast_if_small(d, rows=sizes[c]), c, "left")
     return out.select(*[F.col(f"__{c}").alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
 def decode(codes: DataFrame, dictionaries: DataFrame, column: str) -> DataFrame:
     """Map a coded column back to its values; an unknown code becomes ''."""
-    d = F.broadcast(dictionaries.filter(F.col("column") == column).select(
+    d = dictionaries.filter(F.col("column") == column).select(
         F.col("code").alias(column), F.col("value").alias("__value")
-    ))
-    return codes.join(d, column, "left").withColumn(column, F.coalesce("__value", F.lit(""))).drop("__value")
+    )
+    return codes.join(broadcast_if_small(d), column, "left").withColumn(column, F.coalesce("__value", F.lit(""))).drop("__value")
 
 
 def to_labeled_points(df: DataFrame, label: str | None = None) -> DataFrame:
@@ -130,12 +133,12 @@ def label_index(train: DataFrame) -> DataFrame:
 
 
 def _indexed(df: DataFrame, labels: DataFrame) -> DataFrame:
-    return df.join(F.broadcast(labels), "label", "left").withColumn("vec", array_to_vector("features"))
+    return df.join(broadcast_if_small(labels), "label", "left").withColumn("vec", array_to_vector("features"))
 
 
 def _map_back(pred: DataFrame, labels: DataFrame) -> DataFrame:
-    back = F.broadcast(labels.select(F.col("label_index").alias("prediction_index"), F.col("label").alias("prediction")))
-    return pred.join(back, "prediction_index", "left")
+    back = labels.select(F.col("label_index").alias("prediction_index"), F.col("label").alias("prediction"))
+    return pred.join(broadcast_if_small(back), "prediction_index", "left")
 
 
 def classify(model, labels: DataFrame, points: DataFrame) -> DataFrame:
@@ -208,7 +211,10 @@ def naive_bayes_sweep(train: DataFrame, test: DataFrame, steps: int = 100) -> Da
     ).groupBy("i").agg(F.array_sort(F.collect_list("m")).alias("classes"))
     points = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
     per_value = points.select("label", "features", "split", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("i"))
-    scored = per_value.join(F.broadcast(models), "i").select(
+    # One row per smoothing value, each holding classes x (features + 1) numbers.
+    if steps * k * (d + 1) <= MAX_BROADCAST_CELLS:
+        models = F.broadcast(models)
+    scored = per_value.join(models, "i").select(
         "i",
         "split",
         "label",
@@ -262,7 +268,7 @@ def assign_clusters(model, points: DataFrame, key: str) -> DataFrame:
     """``(key, cluster, sq_distance)``: every point's nearest centre and its
     squared distance to it."""
     assigned = model.transform(points.withColumn("vec", array_to_vector("features")))
-    centres = F.broadcast(centres_table(model, points.sparkSession))
+    centres = F.broadcast(centres_table(model, points.sparkSession))  # k rows
     joined = assigned.select(key, F.col("cluster").cast("int").alias("cluster"), "features").join(centres, "cluster")
     sq = F.aggregate(
         F.zip_with("features", "centre", lambda x, c: (x - c) * (x - c)), F.lit(0.0), lambda a, v: a + v
@@ -283,7 +289,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.05) -> DataFram
     n = pairs.select("basket").distinct().count()
     min_count = min_support * n
     frequent = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("c")).filter(F.col("c") >= min_count).select("item")
-    kept = pairs.join(F.broadcast(frequent), "item")
+    kept = pairs.join(broadcast_if_small(frequent), "item")
     lists = kept.groupBy("basket").agg(F.collect_list("item").alias("items"))
     n_lists = lists.count()
     if n_lists == 0:
@@ -315,7 +321,7 @@ def top_topic_terms(tf: HashingTF, model, tokens: DataFrame, n: int = 5) -> Data
     vocab = tokens.select(F.explode("tokens").alias("term")).distinct()
     one_hot = tf.setInputCol("one").setOutputCol("v").transform(vocab.select("term", F.array("term").alias("one")))
     hashed = one_hot.select("term", bucket_of(F.col("v")).alias("bucket"))
-    wanted = F.broadcast(top.select("bucket").distinct())
+    wanted = F.broadcast(top.select("bucket").distinct())  # at most k * n buckets
     terms = hashed.join(wanted, "bucket").groupBy("bucket").agg(F.array_sort(F.collect_set("term")).alias("terms"))
     return top.join(terms, "bucket", "left").select("topic", "rank", "bucket", "terms", "weight")
 
