@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import als
+from shelfwise.operators.accounts import customer_reviewer_ids
 from shelfwise.session import cut_lineage, fresh_dir
 from shelfwise.sources.catalog import flat_reviews
 from shelfwise.sources.tables import read_table
@@ -24,6 +25,16 @@ def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flat_reviews(read_table(spark, tables_dir, "products"))
 
 
+def catalog_ratings(flat: DataFrame) -> DataFrame:
+    """One explicit rating per (customer, asin): reviews rated 1 to 5,
+    averaged over repeats."""
+    return (
+        flat.filter(F.col("customer").isNotNull() & F.col("rating").between(1, 5))
+        .groupBy("customer", "asin")
+        .agg(F.avg(F.col("rating").cast("double")).alias("rating"))
+    )
+
+
 def build_id_map(spark: SparkSession, tables_dir: str, column: str = "customer", map_path: str | None = None) -> DataFrame:
     """Dense ids for the reviewers (or asins) of the catalog reviews, saved as text."""
     id_map = als.build_id_map(reviews(spark, tables_dir), column)
@@ -53,12 +64,7 @@ def catalog_als_recommendations(spark: SparkSession, tables_dir: str, output_roo
     root = output_root or fresh_dir(spark, "catalog-als")
     flat = reviews(spark, tables_dir)
     export_ratings(flat, f"{root}/ratings-export")
-    ratings = (
-        flat.filter(F.col("customer").isNotNull() & F.col("rating").between(1, 5))
-        .groupBy("customer", "asin")
-        .agg(F.avg(F.col("rating").cast("double")).alias("rating"))
-    )
-    ratings = cut_lineage(ratings)
+    ratings = cut_lineage(catalog_ratings(flat))
     users = cut_lineage(als.build_id_map(ratings, "customer"))
     items = cut_lineage(als.build_id_map(ratings, "asin"))
     als.save_id_map(users, f"{root}/customer-ids")
@@ -71,6 +77,35 @@ def catalog_als_recommendations(spark: SparkSession, tables_dir: str, output_roo
     return als.recommend_for_all(served, users, items)
 
 
+def customer_recommendations(spark: SparkSession, tables_dir: str, n: int = als.TOP_N) -> DataFrame:
+    """Ten asins for every registered customer, served through the customer's
+    first reviewer id: ``(number, reviewer_id, status, asin, score, rank)``.
+
+    Status is ``ok`` with up to ``n`` rows, ``unknown user`` when the reviewer
+    id has no ratings in the model, or ``no reviewer id`` for customers
+    without a mapped reviewer.
+    """
+    flat = reviews(spark, tables_dir)
+    ratings = cut_lineage(catalog_ratings(flat))
+    users = cut_lineage(als.build_id_map(ratings, "customer"))
+    items = cut_lineage(als.build_id_map(ratings, "asin"))
+    model = als.fit_als(als.encode_ratings(ratings, users, items))
+    ids = customer_reviewer_ids(read_table(spark, tables_dir, "customers"), read_table(spark, tables_dir, "customer_accounts"))
+    firsts = ids.select("number", F.col("first_reviewer_id").alias("reviewer_id"))
+    asked = firsts.filter(F.col("reviewer_id").isNotNull()).select(F.col("reviewer_id").alias("customer")).distinct()
+    recs = als.recommend_for_users(model, asked, users, items, n).withColumnRenamed("customer", "reviewer_id")
+    served = firsts.filter(F.col("reviewer_id").isNotNull()).join(recs, "reviewer_id")
+    none = firsts.filter(F.col("reviewer_id").isNull()).select(
+        "number",
+        "reviewer_id",
+        F.lit("no reviewer id").alias("status"),
+        F.lit(None).cast("string").alias("asin"),
+        F.lit(None).cast("double").alias("score"),
+        F.lit(None).cast("int").alias("rank"),
+    )
+    return served.select("number", "reviewer_id", "status", "asin", "score", "rank").unionByName(none)
+
+
 def als_implicit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Implicit factors of who reviewed which product group (0/1 feedback)."""
     prods = read_table(spark, tables_dir, "products")

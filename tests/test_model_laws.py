@@ -174,3 +174,14 @@ def test_recommend_for_given_users_reports_unknown(spark, sf_tiny):
     assert status == {some[0]: "ok", some[1]: "ok", "nobody-here": "unknown user"}
     assert [r for r in out if r["customer"] == "nobody-here"][0]["asin"] is None
     assert sum(1 for r in out if r["customer"] == some[0]) == min(10, items.count())
+
+
+def test_customer_recommendations_cover_every_customer(spark, sf_tiny):
+    out = als_jobs.customer_recommendations(spark, sf_tiny)
+    customers = spark.read.parquet(f"{sf_tiny}/customers.parquet").select("number").distinct().count()
+    assert out.select("number").distinct().count() == customers
+    for r in out.collect():
+        if r["status"] == "ok":
+            assert r["asin"] is not None and 1 <= r["rank"] <= 10
+        else:
+            assert r["asin"] is None and r["status"] in ("unknown user", "no reviewer id")
