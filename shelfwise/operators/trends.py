@@ -8,9 +8,10 @@ per task and then across tasks, so sketches of any partitioning merge to the
 same cells.  Its size depends only on ``eps`` and ``delta``, never on the
 data, which is what makes broadcasting it safe.
 
-A second pass looks every row's key up in the broadcast sketch and keeps rows
-whose estimate reaches ``pct * W``; only those few rows are shuffled to list
-the distinct heavy keys.
+A second pass looks every row's key up in the sketch and keeps rows whose
+estimate reaches ``pct * W``; only those few rows are shuffled to list the
+distinct heavy keys.  A single sketch travels as a literal array in the
+probe expression; per-group sketches are joined on the group key.
 """
 
 from __future__ import annotations
@@ -52,14 +53,14 @@ def heavy_hitters(
     """Keys whose sketch estimate reaches ``pct`` of their group's total weight.
 
     Result: ``groups + (key, estimate)``; the estimate never undercounts.
+    Without ``groups`` the one sketch is read back as a literal array (its
+    size is fixed by ``eps`` and ``delta``), so probing needs no join at all;
+    with groups, the per-group sketches are joined on the group key.
     """
     depth, width = sketch_shape(eps, delta)
     weight = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
-    group_cols = list(groups) if groups else []
-    label = [F.col(g) for g in group_cols] if group_cols else [F.lit("all").alias("_group")]
-    gkeys = group_cols if group_cols else ["_group"]
-    rows = items.select(*label, F.col(key).alias("_key"), weight.alias("_w")).filter(F.col("_key").isNotNull())
-
+    gkeys = list(groups)
+    rows = items.select(*gkeys, F.col(key).alias("_key"), weight.alias("_w")).filter(F.col("_key").isNotNull())
     cells = (
         rows.select(
             *gkeys,
@@ -69,6 +70,19 @@ def heavy_hitters(
         .groupBy(*gkeys, "cell")
         .agg(F.sum("_w").alias("count"))
     )
+    if not gkeys:
+        counts = [0] * (depth * width)
+        for r in cells.collect():
+            counts[r["cell"]] = r["count"]
+        total = sum(counts) // depth
+        sketch = F.array(*[F.lit(c).cast("bigint") for c in counts])
+        estimate = F.least(
+            *[F.element_at(sketch, (cell_index(F.col("_key"), r, width, seed) + 1).cast("int")) for r in range(depth)]
+        )
+        probed = rows.select("_key", estimate.alias("estimate"))
+        heavy = probed.filter(F.col("estimate") >= F.lit(pct * total)).distinct()
+        return heavy.withColumnRenamed("_key", key)
+
     sketches = cells.groupBy(*gkeys).agg(
         F.map_from_entries(F.collect_list(F.struct("cell", "count"))).alias("sketch")
     )
@@ -77,11 +91,9 @@ def heavy_hitters(
     n_groups = per_group.count()
     if n_groups * depth * width * 16 <= BROADCAST_LIMIT_BYTES:
         per_group = F.broadcast(per_group)
-
     estimate = F.least(
         *[F.coalesce(F.element_at("sketch", cell_index(F.col("_key"), r, width, seed)), F.lit(0)) for r in range(depth)]
     )
     probed = rows.join(per_group, gkeys).select(*gkeys, "_key", estimate.alias("estimate"), "total")
     heavy = probed.filter(F.col("estimate") >= F.lit(pct) * F.col("total")).select(*gkeys, "_key", "estimate").distinct()
-    out = heavy.withColumnRenamed("_key", key)
-    return out.drop("_group") if not group_cols else out
+    return heavy.withColumnRenamed("_key", key)
