@@ -26,7 +26,6 @@ SEED = 11
 MODEL_SEED = 7
 SPLIT_NAMES = {2: ["train", "test"], 3: ["train", "validation", "test"]}
 HEX_DIGITS = 15
-MAX_BROADCAST_CELLS = 50_000_000
 
 
 # --------------------------------------------------------------------------- #
@@ -74,14 +73,26 @@ def build_dictionaries(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return pairs.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
-def dictionary_encode(df: DataFrame, dictionaries: DataFrame) -> DataFrame:
+def dictionary_encode(df: DataFrame, dictionaries: DataFrame, max_literal_entries: int = 100_000) -> DataFrame:
     """Replace every dictionary column by its integer code; others unchanged.
 
-    Each column is joined with its dictionary, broadcast when its counted
-    size allows (categorical columns have few values).
+    Dictionaries are counted first.  When all of them together are small
+    (categorical columns have few values) they travel as literal maps inside
+    one projection; otherwise each column is joined with its dictionary,
+    broadcast when its own size allows.
     """
     sizes = {r["column"]: r["n"] for r in dictionaries.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
     cols = list(sizes)
+    if sum(sizes.values()) <= max_literal_entries:
+        codes: dict[str, list] = {c: [] for c in cols}
+        for r in dictionaries.collect():
+            codes[r["column"]].extend([F.lit(r["value"]), F.lit(r["code"])])
+        return df.select(
+            *[
+                F.element_at(F.create_map(*codes[c]), F.col(c)).alias(c) if c in codes else F.col(c)
+                for c in df.columns
+            ]
+        )
     out = df
     for c in cols:
         d = dictionaries.filter(F.col("column") == c).select(F.col("value").alias(c), F.col("code").alias(f"__{c}"))
@@ -184,59 +195,65 @@ def regress(model, points: DataFrame) -> DataFrame:
 def naive_bayes_sweep(train: DataFrame, test: DataFrame, steps: int = 100) -> DataFrame:
     """Naive Bayes metrics on train and test for smoothing ``i / steps``.
 
-    The class statistics are aggregated once; every smoothing value's model
-    is a closed form of them (``steps x classes x features`` numbers, a size
-    fixed by the parameters, hence broadcast).  Each point is scored for all
-    values at once with array functions, so the sweep is two scans in total.
+    The class statistics (one row per class) are aggregated once in Spark;
+    every smoothing value's model is a closed form of them, a table of
+    ``steps x classes x features`` numbers whose size is fixed by the
+    parameters and the class count.  Points are then scored for all values at
+    once per Arrow batch with one matrix product, and each task emits only
+    partial metric sums, which Spark adds up per (value, split).
     """
+    import numpy as np
+
     d = len(train.select("features").first()["features"])
     sums = train.groupBy("label").agg(
         F.count(F.lit(1)).alias("n_c"),
         F.array(*[F.sum(F.col("features")[j]) for j in range(d)]).alias("s"),
     )
-    totals = train.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("k"))
-    per_class = sums.withColumn("s_total", F.aggregate("s", F.lit(0.0), lambda a, x: a + x))
-    n_k = totals.first()
-    n, k = int(n_k["n"]), int(n_k["k"])
-    grid = per_class.select("*", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("i")).withColumn(
-        "lam", F.col("i") / F.lit(float(steps))
+    classes = sorted((r["label"], r["n_c"], list(r["s"])) for r in sums.collect())
+    labels = np.array([c[0] for c in classes], dtype=float)
+    n_c = np.array([c[1] for c in classes], dtype=float)
+    s_cj = np.array([c[2] for c in classes], dtype=float)
+    n, k = n_c.sum(), len(classes)
+    lams = np.arange(1, steps + 1, dtype=float) / steps
+    prior = np.log(n_c[None, :] + lams[:, None]) - np.log(n + k * lams)[:, None]
+    theta = np.log(s_cj[None, :, :] + lams[:, None, None]) - np.log(
+        s_cj.sum(axis=1)[None, :, None] + d * lams[:, None, None]
     )
-    models = grid.select(
-        "i",
-        F.struct(
-            F.col("label").alias("label"),
-            (F.log(F.col("n_c") + F.col("lam")) - F.log(F.lit(float(n)) + F.lit(float(k)) * F.col("lam"))).alias("prior"),
-            F.transform("s", lambda x: F.log(x + F.col("lam")) - F.log(F.col("s_total") + F.lit(float(d)) * F.col("lam"))).alias("theta"),
-        ).alias("m"),
-    ).groupBy("i").agg(F.array_sort(F.collect_list("m")).alias("classes"))
+
+    def score(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["features"].to_numpy()).astype(float)
+            y = pdf["label"].to_numpy(dtype=float)
+            scores = np.einsum("nd,lcd->nlc", x, theta) + prior[None, :, :]
+            pred = labels[np.argmax(scores, axis=2)]
+            err = y[:, None] - pred
+            for split in pdf["split"].unique():
+                m = (pdf["split"] == split).to_numpy()
+                e = err[m]
+                yield pd.DataFrame(
+                    {
+                        "i": np.arange(1, steps + 1),
+                        "split": split,
+                        "rows": m.sum(),
+                        "hits": (e == 0).sum(axis=0).astype(float),
+                        "err": e.sum(axis=0),
+                        "err2": (e * e).sum(axis=0),
+                    }
+                )
+
     points = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
-    per_value = points.select("label", "features", "split", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("i"))
-    # One row per smoothing value, each holding classes x (features + 1) numbers.
-    if steps * k * (d + 1) <= MAX_BROADCAST_CELLS:
-        models = F.broadcast(models)
-    scored = per_value.join(models, "i").select(
-        "i",
-        "split",
-        "label",
-        F.transform(
-            "classes",
-            lambda c: F.struct(
-                (c["prior"] + F.aggregate(F.zip_with("features", c["theta"], lambda x, t: x * t), F.lit(0.0), lambda a, v: a + v)).alias("score"),
-                c["label"].alias("label"),
-            ),
-        ).alias("scores"),
+    partial = points.select("label", "features", "split").mapInPandas(
+        score, "i long, split string, rows long, hits double, err double, err2 double"
     )
-    best = scored.select(
-        "i",
-        "split",
-        "label",
-        F.aggregate(
-            F.slice("scores", 2, k),
-            F.element_at("scores", 1),
-            lambda acc, s: F.when(s["score"] > acc["score"], s).otherwise(acc),
-        )["label"].alias("prediction"),
+    metrics = partial.groupBy("i", "split").agg(
+        (F.sum("hits") / F.sum("rows")).alias("accuracy"),
+        (F.sum("err") / F.sum("rows")).alias("mean_error"),
+        F.sqrt(F.sum("err2") / F.sum("rows")).alias("rmse"),
     )
-    metrics = prediction_metrics(best, by=["i", "split"])
     out = metrics.groupBy("i").agg(
         *[
             F.max(F.when(F.col("split") == s, F.col(m))).alias(f"{s}_{m}")

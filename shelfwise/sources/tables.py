@@ -30,10 +30,16 @@ def union_datasets(*dfs: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet; ``append`` adds rows, ``overwrite`` replaces the table."""
+    """Write ``df`` as Parquet; ``append`` adds rows, ``overwrite`` replaces the table.
+
+    A partitioned write first rebalances rows by the partition columns:
+    adaptive execution then merges small partitions and splits a hot one, so
+    each table partition gets a few well-sized files instead of one small
+    file per task.
+    """
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
     writer.parquet(path)
 
 
