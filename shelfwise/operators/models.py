@@ -322,6 +322,11 @@ def fit_topics(tokens: DataFrame, k: int = 5, buckets: int = 1 << 20, max_iter:
     """Fit EM latent Dirichlet allocation on raw hashed term counts."""
     tf = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=buckets)
     counts = tf.transform(tokens).select("doc_id", "counts")
+    # EM iterates over a document-term graph built from the input partitions;
+    # a small corpus file may arrive as one partition, so spread it over every core.
+    cores = tokens.sparkSession.sparkContext.defaultParallelism
+    if counts.rdd.getNumPartitions() < cores:
+        counts = counts.repartition(cores)
     lda = LDA(k=k, maxIter=max_iter, optimizer="em", seed=seed, featuresCol="counts")
     return tf, lda.fit(counts)
 
