@@ -13,7 +13,7 @@ from shelfwise.operators import als
 from shelfwise.operators.accounts import customer_reviewer_ids
 from shelfwise.session import cut_lineage, fresh_dir
 from shelfwise.sources.catalog import flat_reviews
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.tables import new_version_path, read_table
 from shelfwise.sources.textfiles import export_ratings
 
 log = logging.getLogger(__name__)
@@ -71,9 +71,10 @@ def catalog_als_recommendations(spark: SparkSession, tables_dir: str, output_roo
     als.save_id_map(items, f"{root}/asin-ids")
     encoded = als.encode_ratings(ratings, users, items)
     model = als.fit_als(encoded)
-    model.write().overwrite().save(f"{root}/model")
+    model_path = new_version_path(f"{root}/model")
+    model.write().save(model_path)
     log.info("training mean squared error: %s", als.mean_squared_error(model, encoded))
-    served = ALSModel.load(f"{root}/model")
+    served = ALSModel.load(model_path)
     return als.recommend_for_all(served, users, items)
 
 
@@ -144,8 +145,8 @@ def als_holdout_evaluation(
     users = cut_lineage(als.build_id_map(train, "customer"))
     items = cut_lineage(als.build_id_map(train, "asin"))
     model = als.fit_als(als.encode_ratings(train, users, items))
-    path = model_path or fresh_dir(spark, "holdout-model")
-    model.write().overwrite().save(path)
+    path = new_version_path(model_path or fresh_dir(spark, "holdout-model"))
+    model.write().save(path)
     reloaded = ALSModel.load(path)
     scored = reloaded.transform(als.encode_ratings(test, users, items)).select(
         "customer", "asin", "rating", F.col("prediction").cast("double").alias("prediction")

@@ -17,7 +17,7 @@ from shelfwise.operators import catalog as cat
 from shelfwise.operators import trends
 from shelfwise.session import fresh_dir
 from shelfwise.sources.catalog import FLAT_REVIEW_COLUMNS, flat_reviews
-from shelfwise.sources.tables import read_table, write_table
+from shelfwise.sources.tables import publish_version, read_table
 
 log = logging.getLogger(__name__)
 
@@ -38,10 +38,9 @@ def load_product_catalog(spark: SparkSession, tables_dir: str, output_root: str
     month; report how many reviews had unreadable dates."""
     root = output_root or fresh_dir(spark, "catalog")
     prods = products(spark, tables_dir)
-    write_table(prods, f"{root}/products", "overwrite")
+    publish_version(prods, f"{root}/products")
     flat = flat_reviews(prods).withColumn("review_month", F.date_format("review_date", "yyyy-MM"))
-    write_table(flat, f"{root}/reviews", "overwrite", ["review_month"])
-    written = spark.read.parquet(f"{root}/reviews")
+    written = spark.read.parquet(publish_version(flat, f"{root}/reviews", ["review_month"]))
     bad_dates = written.filter(F.col("review_date").isNull()).count()
     log.info("catalog load: %d reviews with unreadable dates", bad_dates)
     return written.select(*FLAT_REVIEW_COLUMNS)
@@ -127,9 +126,8 @@ def monthly_trending_report(spark: SparkSession, tables_dir: str, output_path: s
     report = trends.heavy_hitters(
         dated, "product_id", F.lit(1) + F.coalesce(F.col("votes"), F.lit(0)), groups=["month"]
     )
-    path = output_path or fresh_dir(spark, "monthly-trending")
-    write_table(report, path, "overwrite", ["month"])
-    return spark.read.parquet(path).select("month", "product_id", "estimate")
+    root = output_path or fresh_dir(spark, "monthly-trending")
+    return spark.read.parquet(publish_version(report, root, ["month"])).select("month", "product_id", "estimate")
 
 
 def trending_products_exact(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:

@@ -17,7 +17,8 @@ from shelfwise.operators import features as feat
 from shelfwise.operators import models as mdl
 from shelfwise.operators.cooccurrence import select_actions
 from shelfwise.session import cut_lineage, fresh_dir
-from shelfwise.sources.tables import read_table, write_table
+from shelfwise.sources.tables import new_version_path, publish_version, read_table
+from shelfwise.sources.textfiles import export_item_features_tsv
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +43,7 @@ def dictionary_encode(spark: SparkSession, tables_dir: str, dictionary_path: str
     (partitioned by column) for decoding later."""
     raw = students(spark, tables_dir)
     dictionaries = cut_lineage(mdl.build_dictionaries(raw, mdl.string_columns(raw)))
-    write_table(dictionaries, dictionary_path or fresh_dir(spark, "dictionaries"), "overwrite", ["column"])
+    publish_version(dictionaries, dictionary_path or fresh_dir(spark, "dictionaries"), ["column"])
     return mdl.dictionary_encode(raw, dictionaries)
 
 
@@ -106,8 +107,7 @@ def student_model_comparison(spark: SparkSession, tables_dir: str, report_path:
     for p in parts[1:]:
         union = union.unionByName(p)
     report = mdl.prediction_metrics(union, by=["model", "split"]).select("model", "split", "accuracy", "mean_error", "rmse")
-    path = report_path or fresh_dir(spark, "model-comparison")
-    report.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    report.coalesce(1).write.option("header", True).csv(new_version_path(report_path or fresh_dir(spark, "model-comparison")))
     return report
 
 
@@ -115,8 +115,8 @@ def smoothing_sweep(spark: SparkSession, tables_dir: str, steps: int = 100, repo
     """Naive Bayes metrics for smoothing i/steps; written as headed CSV."""
     train, test = split_points(spark, tables_dir)
     sweep = mdl.naive_bayes_sweep(train, test, steps)
-    path = report_path or fresh_dir(spark, "smoothing-sweep")
-    sweep.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    path = new_version_path(report_path or fresh_dir(spark, "smoothing-sweep"))
+    sweep.coalesce(1).write.option("header", True).csv(path)
     return spark.read.option("header", True).schema(sweep.schema).csv(path)
 
 
@@ -163,15 +163,7 @@ def text_topics(spark: SparkSession, tables_dir: str, k: int = 5, n: int = 5) ->
 def export_item_features(spark: SparkSession, tables_dir: str, export_path: str | None = None) -> DataFrame:
     """Six flat columns per product, also written as headed TSV with quoting off."""
     rows = feat.export_item_features(read_table(spark, tables_dir, "products"))
-    path = export_path or fresh_dir(spark, "item-features")
-    (
-        rows.write.mode("overwrite")
-        .option("sep", "\t")
-        .option("header", True)
-        .option("quote", "")
-        .option("escapeQuotes", False)
-        .csv(path)
-    )
+    export_item_features_tsv(rows, new_version_path(export_path or fresh_dir(spark, "item-features")))
     return rows
 
 
@@ -196,11 +188,9 @@ def content_clusters(spark: SparkSession, tables_dir: str, k: int = 10, max_iter
     )
     hashed = cut_lineage(hashed.select("asin", "features", "split"))
     model = mdl.fit_kmeans(hashed.filter(F.col("split") == "train"), k, max_iter)
-    path = report_path or fresh_dir(spark, "content-clusters")
-    mdl.centres_table(model, spark).write.mode("overwrite").parquet(f"{path}/centres")
-    spark.createDataFrame([(float(model.summary.trainingCost),)], "training_cost double").write.mode(
-        "overwrite"
-    ).parquet(f"{path}/cost")
+    path = new_version_path(report_path or fresh_dir(spark, "content-clusters"))
+    mdl.centres_table(model, spark).write.parquet(f"{path}/centres")
+    spark.createDataFrame([(float(model.summary.trainingCost),)], "training_cost double").write.parquet(f"{path}/cost")
     return mdl.assign_clusters(model, hashed, "asin")
 
 

@@ -21,7 +21,7 @@ from shelfwise.operators import recommend as rec
 from shelfwise.session import cut_lineage, fresh_dir
 from shelfwise.sources.events import DEFAULT_ACTIONS, read_clean_events, read_events, validate_events
 from shelfwise.sources.events import ingest_action_events as ingest_events
-from shelfwise.sources.tables import publish_version, read_table, write_table
+from shelfwise.sources.tables import publish_version, read_current, read_table, write_table
 from shelfwise.streaming.events import stream_ingest_action_events as stream_ingest
 
 
@@ -176,9 +176,9 @@ def recommend_for_all_users(spark: SparkSession, tables_dir: str, output_path: s
     """Batch recommendations for every user with history; replaces the previous table."""
     actions, model, properties = train(load_events(spark, tables_dir))
     recs = rec.recommend_for_all_users(actions, serving_index(model, properties), DEFAULT_ACTIONS[0])
-    path = output_path or fresh_dir(spark, "recommendations")
-    write_table(recs, path, "overwrite")
-    return spark.read.parquet(path)
+    root = output_path or fresh_dir(spark, "recommendations")
+    publish_version(recs, root)
+    return read_current(spark, root)
 
 
 def _answer(spark: SparkSession, tables_dir: str, requests: DataFrame | None = None, **flags) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.sources.tables import write_table
+from shelfwise.sources.tables import publish_version, read_current
 
 DEFAULT_ACTIONS = ("purchase", "view")
 
@@ -103,16 +103,17 @@ def ingest_action_events(
     quarantine_path: str,
     actions: Sequence[str] = DEFAULT_ACTIONS,
 ) -> None:
-    """Validate, deduplicate and write the clean event table and the quarantine.
+    """Validate, deduplicate and publish the clean event table and the quarantine.
 
-    The clean table is partitioned by event date.  Both writes replace their
-    target, so re-running on the same input gives the same tables.
+    The clean table is partitioned by event date.  Each run publishes a new
+    version of both tables, so re-running on the same input gives the same
+    current tables and a failed run leaves the previous ones in place.
     """
     clean, quarantine = validate_events(events, actions)
-    write_table(clean.withColumn("event_date", F.to_date("event_time")), clean_path, "overwrite", ["event_date"])
-    write_table(quarantine, quarantine_path, "overwrite")
+    publish_version(clean.withColumn("event_date", F.to_date("event_time")), clean_path, ["event_date"])
+    publish_version(quarantine, quarantine_path)
 
 
 def read_clean_events(spark: SparkSession, clean_path: str) -> DataFrame:
-    """The clean event table written by :func:`ingest_action_events`."""
-    return spark.read.parquet(clean_path).select(*EVENT_COLUMNS)
+    """The current clean event table written by :func:`ingest_action_events`."""
+    return read_current(spark, clean_path).select(*EVENT_COLUMNS)

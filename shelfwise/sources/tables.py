@@ -29,8 +29,8 @@ def union_datasets(*dfs: DataFrame) -> DataFrame:
     return out
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet; ``append`` adds rows, ``overwrite`` replaces the table.
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as Parquet to a new path (``append`` adds files to one).
 
     A partitioned write first rebalances rows by the partition columns:
     adaptive execution then merges small partitions and splits a hot one, so
@@ -43,31 +43,48 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer.parquet(path)
 
 
+def new_version_path(root: str) -> str:
+    """A new ``version=<micros>`` folder under ``root``; later versions sort higher."""
+    return f"{root.rstrip('/')}/version={time.time_ns() // 1000}"
+
+
 def publish_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write a new complete version of a table under ``root`` and return its path.
 
-    Each build lands in its own ``version=<millis>`` folder and becomes visible
-    only when Spark commits the job, so readers of :func:`read_current` switch
-    from the old index to the new one at once and never see a half-written one.
+    Each build lands in its own version folder and becomes visible only when
+    Spark commits the job, so readers of :func:`read_current` switch from the
+    old table to the new one at once, never see a half-written one, and no
+    earlier version is deleted.
     """
-    version = int(time.time() * 1000)
-    path = f"{root.rstrip('/')}/version={version}"
+    path = new_version_path(root)
     write_table(df, path, "errorifexists", partition_by)
     return path
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark job finished writing ``path`` (it holds ``_SUCCESS``)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The newest committed version written by :func:`publish_version`."""
+    """The newest committed Parquet version written by :func:`publish_version`."""
+    return spark.read.parquet(current_version_path(spark, root))
+
+
+def current_version_path(spark: SparkSession, root: str) -> str:
+    """Path of the newest committed version folder under ``root``."""
     jvm = spark.sparkContext._jvm
     root_path = jvm.org.apache.hadoop.fs.Path(root)
     fs = root_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    committed = [
+    versions = [
         int(status.getPath().getName().split("=", 1)[1])
         for status in fs.listStatus(root_path)
         if status.isDirectory()
         and status.getPath().getName().startswith("version=")
         and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
     ]
-    if not committed:
+    if not versions:
         raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/version={max(committed)}")
+    return f"{root.rstrip('/')}/version={max(versions)}"

@@ -44,7 +44,10 @@ def test_item_features_round_trip_keeps_quotes_and_blanks(spark, tmp_path):
 
 
 def test_id_map_load_skips_short_lines(spark, tmp_path):
-    _write(tmp_path / "m" / "part-0", "k1,0\nshort\nk2,1,extra,fields\n\nk3,2\n")
+    _write(tmp_path / "m" / "version=1" / "part-0", "k0,9\n")
+    _write(tmp_path / "m" / "version=2" / "part-0", "k1,0\nshort\nk2,1,extra,fields\n\nk3,2\n")
+    _write(tmp_path / "m" / "version=2" / "_SUCCESS", "")
+    _write(tmp_path / "m" / "version=3" / "part-0", "unfinished,7\n")  # no _SUCCESS: not committed
     got = sorted(tuple(r) for r in als.load_id_map(spark, str(tmp_path / "m")).collect())
     assert got == [("k1", 0), ("k2", 1), ("k3", 2)]
 
