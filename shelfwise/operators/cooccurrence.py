@@ -25,12 +25,15 @@ MAX_EVENTS = 500
 MAX_CORRELATORS = 50
 
 
-def select_actions(events: DataFrame, actions: Sequence[str] = DEFAULT_ACTIONS) -> tuple[DataFrame, DataFrame]:
+def select_actions(
+    events: DataFrame, actions: Sequence[str] = DEFAULT_ACTIONS, deduplicated: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """User actions named in ``actions`` as ``(event_id, action, user, target, ts)``.
 
     Returns ``(accepted, rejected)``.  Rows with an empty user or an empty or
     missing target are rejected with a reason; redelivered copies of an event
-    count once.  Names and ids are used exactly as logged.
+    count once (``deduplicated`` says the input already holds one row per
+    ``event_id``, saving a shuffle).  Names and ids are used exactly as logged.
     """
     if not actions:
         raise ValueError("the list of actions must not be empty")
@@ -49,8 +52,9 @@ def select_actions(events: DataFrame, actions: Sequence[str] = DEFAULT_ACTIONS)
             F.col("target_entity_id").alias("target"),
             F.col("event_time").alias("ts"),
         )
-        .dropDuplicates(["event_id"])
     )
+    if not deduplicated:
+        accepted = accepted.dropDuplicates(["event_id"])
     rejected = tagged.filter(F.col("reason").isNotNull())
     return accepted, rejected
 

@@ -43,13 +43,14 @@ def train(
     actions_list: Sequence[str] = DEFAULT_ACTIONS,
     max_events: int = co.MAX_EVENTS,
     max_correlators: int = co.MAX_CORRELATORS,
+    deduplicated: bool = False,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Validated actions, the correlator model and current item properties.
 
     The model is materialized in the shared checkpoint folder because every
     serving job reads it several times (postings, item terms, filters).
     """
-    actions, _ = co.select_actions(events, actions_list)
+    actions, _ = co.select_actions(events, actions_list, deduplicated)
     actions = cut_lineage(actions)
     n_users = co.count_users(actions)
     capped = co.cap_interactions(actions, max_events)
@@ -143,7 +144,7 @@ def train_cooccurrence_model(
     version under ``index_root``; readers switch to it when the write commits.
     """
     clean, _ = validate_events(load_events(spark, tables_dir), actions)
-    _, model, properties = train(clean, actions)
+    _, model, properties = train(clean, actions, deduplicated=True)
     publish_version(co.item_documents(model, properties), index_root or fresh_dir(spark, "item-index"))
     return model
 
