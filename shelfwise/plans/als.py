@@ -13,7 +13,7 @@ from shelfwise.operators import als
 from shelfwise.operators.accounts import customer_reviewer_ids
 from shelfwise.session import cut_lineage, fresh_dir
 from shelfwise.sources.catalog import flat_reviews
-from shelfwise.sources.tables import new_version_path, read_table
+from shelfwise.sources.tables import new_version_path, read_table, write_report
 from shelfwise.sources.textfiles import export_ratings
 
 log = logging.getLogger(__name__)
@@ -73,7 +73,9 @@ def catalog_als_recommendations(spark: SparkSession, tables_dir: str, output_roo
     model = als.fit_als(encoded)
     model_path = new_version_path(f"{root}/model")
     model.write().save(model_path)
-    log.info("training mean squared error: %s", als.mean_squared_error(model, encoded))
+    mse = als.mean_squared_error(model, encoded)
+    log.info("training mean squared error: %s", mse)
+    write_report(spark, f"{root}/report", training_mse=mse)
     served = ALSModel.load(model_path)
     return als.recommend_for_all(served, users, items)
 
@@ -123,7 +125,9 @@ def als_implicit(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = als.build_id_map(feedback, "item")
     encoded = als.encode_ratings(feedback, users, items, "user", "item")
     model = als.fit_als(encoded, implicit=True)
-    log.info("implicit training mean squared error: %s", als.mean_squared_error(model, encoded))
+    mse = als.mean_squared_error(model, encoded)
+    log.info("implicit training mean squared error: %s", mse)
+    write_report(spark, fresh_dir(spark, "implicit-report"), training_mse=mse)
     return model.transform(encoded).select("user", "item", "rating", F.col("prediction").cast("double").alias("prediction"))
 
 
@@ -151,7 +155,9 @@ def als_holdout_evaluation(
     scored = reloaded.transform(als.encode_ratings(test, users, items)).select(
         "customer", "asin", "rating", F.col("prediction").cast("double").alias("prediction")
     )
-    log.info("hold-out mean squared error: %s", scored.agg(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).first()[0])
+    mse = scored.agg(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).first()[0]
+    log.info("hold-out mean squared error: %s", mse)
+    write_report(spark, fresh_dir(spark, "holdout-report"), test_mse=mse if mse is not None else float("nan"))
     return scored
 
 

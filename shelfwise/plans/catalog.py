@@ -17,7 +17,7 @@ from shelfwise.operators import catalog as cat
 from shelfwise.operators import trends
 from shelfwise.session import fresh_dir
 from shelfwise.sources.catalog import FLAT_REVIEW_COLUMNS, flat_reviews
-from shelfwise.sources.tables import publish_version, read_table
+from shelfwise.sources.tables import publish_version, read_table, write_report
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +43,7 @@ def load_product_catalog(spark: SparkSession, tables_dir: str, output_root: str
     written = spark.read.parquet(publish_version(flat, f"{root}/reviews", ["review_month"]))
     bad_dates = written.filter(F.col("review_date").isNull()).count()
     log.info("catalog load: %d reviews with unreadable dates", bad_dates)
+    write_report(spark, f"{root}/report", unreadable_dates=bad_dates, reviews=written.count())
     return written.select(*FLAT_REVIEW_COLUMNS)
 
 

@@ -17,7 +17,7 @@ from shelfwise.operators import features as feat
 from shelfwise.operators import models as mdl
 from shelfwise.operators.cooccurrence import select_actions
 from shelfwise.session import cut_lineage, fresh_dir
-from shelfwise.sources.tables import new_version_path, publish_version, read_table
+from shelfwise.sources.tables import new_version_path, publish_version, read_table, write_report
 from shelfwise.sources.textfiles import export_item_features_tsv
 
 log = logging.getLogger(__name__)
@@ -136,6 +136,7 @@ def kmeans_points(spark: SparkSession, tables_dir: str, k: int = 3, max_iter: in
     model = mdl.fit_kmeans(points, k, max_iter)
     assigned = mdl.assign_clusters(model, points, "vec_id")
     log.info("k-means within-set sum of squared errors: %s", model.summary.trainingCost)
+    write_report(spark, fresh_dir(spark, "kmeans-report"), within_set_sse=model.summary.trainingCost)
     return assigned
 
 

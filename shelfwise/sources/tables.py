@@ -43,6 +43,16 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     writer.parquet(path)
 
 
+def write_report(spark: SparkSession, root: str, **figures) -> str:
+    """Write named figures (a count, an error, a cost) as a one-row headed
+    CSV, as a new version under ``root``; returns its path."""
+    names = sorted(figures)
+    row = spark.createDataFrame([tuple(float(figures[n]) for n in names)], ", ".join(f"{n} double" for n in names))
+    path = new_version_path(root)
+    row.coalesce(1).write.option("header", True).csv(path)
+    return path
+
+
 def new_version_path(root: str) -> str:
     """A new ``version=<micros>`` folder under ``root``; later versions sort higher."""
     return f"{root.rstrip('/')}/version={time.time_ns() // 1000}"

@@ -196,3 +196,11 @@ def test_collection_reader_casts_ids(spark, tmp_path):
     df = read_collection(spark, str(tmp_path / "c"), "productId double, asin string", "json", ("productId",))
     assert dict(df.dtypes)["productId"] == "bigint"
     assert union_datasets(df, df).count() == 4
+
+
+def test_report_is_one_headed_row(spark, tmp_path):
+    from shelfwise.sources.tables import current_version_path, write_report
+
+    write_report(spark, str(tmp_path / "r"), training_mse=0.25, rows=10)
+    back = spark.read.option("header", True).csv(current_version_path(spark, str(tmp_path / "r"))).collect()
+    assert [r.asDict() for r in back] == [{"rows": "10.0", "training_mse": "0.25"}]
