@@ -134,3 +134,14 @@ def test_history_keeps_newest(spark, events):
     actions, _ = co.select_actions(events)
     hist = rec.recent_history(actions, None, max_events=1).filter(F.col("user") == "u2").collect()
     assert {(r["action"], r["target"]) for r in hist} == {("purchase", "galaxy"), ("view", "mobile_acc")}
+
+
+def test_action_summary_counts_and_samples(spark, events):
+    actions, _ = co.select_actions(events)
+    props = co.item_properties(events)
+    got = {r["source"]: r for r in co.action_summary(actions, props).collect()}
+    assert got["purchase"]["rows"] == 7 and got["view"]["rows"] == 12
+    assert got["item_properties"]["rows"] == 5
+    for r in got.values():
+        assert 1 <= len(r["samples"]) <= 2
+        assert all(s.startswith("{") for s in r["samples"])
