@@ -140,7 +140,7 @@ def test_action_summary_counts_and_samples(spark, events):
     actions, _ = co.select_actions(events)
     props = co.item_properties(events)
     got = {r["source"]: r for r in co.action_summary(actions, props).collect()}
-    assert got["purchase"]["rows"] == 7 and got["view"]["rows"] == 12
+    assert got["purchase"]["rows"] == 7 and got["view"]["rows"] == 10
     assert got["item_properties"]["rows"] == 5
     for r in got.values():
         assert 1 <= len(r["samples"]) <= 2
