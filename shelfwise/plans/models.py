@@ -143,7 +143,8 @@ def kmeans_points(spark: SparkSession, tables_dir: str, k: int = 3, max_iter: in
 def frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.05) -> DataFrame:
     actions, _ = select_actions(read_table(spark, tables_dir, "action_events"))
     baskets = actions.filter(F.col("action") == "purchase").select(F.col("user").alias("basket"), F.col("target").alias("item"))
-    return mdl.frequent_itemsets(baskets, min_support)
+    # The itemset search runs several jobs over the baskets; derive them once.
+    return mdl.frequent_itemsets(cut_lineage(baskets.distinct()), min_support)
 
 
 def tokenize_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
