@@ -22,6 +22,7 @@ HOLDOUT_CUTOFF = dt.date(2026, 6, 1)
 
 
 def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat reviews of the catalog with parsed dates."""
     return flat_reviews(read_table(spark, tables_dir, "products"))
 
 
@@ -43,6 +44,7 @@ def build_id_map(spark: SparkSession, tables_dir: str, column: str = "customer",
 
 
 def encode_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every review rating with dense integer customer and asin ids."""
     flat = reviews(spark, tables_dir)
     ratings = flat.select("customer", "asin", F.col("rating").cast("double").alias("rating"))
     users = als.build_id_map(flat, "customer")

@@ -26,10 +26,12 @@ DEFAULT_MONTH = 3
 
 
 def products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw product catalog table."""
     return read_table(spark, tables_dir, "products")
 
 
 def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat reviews of the catalog with parsed dates."""
     return flat_reviews(products(spark, tables_dir))
 
 
@@ -48,63 +50,77 @@ def load_product_catalog(spark: SparkSession, tables_dir: str, output_root: str
 
 
 def lookup_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog rows for the asins named by requests."""
     keys = read_table(spark, tables_dir, "rec_requests").select("item")
     found = cat.lookup_products(products(spark, tables_dir), keys)
     return found.select("id", "asin", "title", "product_group", "salesrank")
 
 
 def products_in_group(spark: SparkSession, tables_dir: str, group: str = "Book", n: int = 100) -> DataFrame:
+    """The first products of one group by id."""
     return cat.products_in_group(products(spark, tables_dir), group, n)
 
 
 def reviews_in_month(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
+    """Reviews dated within one calendar month."""
     return cat.reviews_in_month(reviews(spark, tables_dir), year, month)
 
 
 def similar_item_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stated similar products as ordered edges."""
     return cat.similar_item_edges(products(spark, tables_dir))
 
 
 def category_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category paths rendered as names joined by slashes."""
     return cat.category_paths(products(spark, tables_dir))
 
 
 def product_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct product groups."""
     return cat.product_groups(products(spark, tables_dir))
 
 
 def distinct_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewers of embedded reviews with their review counts."""
     return cat.distinct_reviewers(products(spark, tables_dir))
 
 
 def review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact review count per product."""
     return cat.review_counts(products(spark, tables_dir))
 
 
 def top_rated(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """Products with the highest stored average rating."""
     return cat.top_rated(products(spark, tables_dir), n)
 
 
 def most_popular(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """Products with the largest stored review total."""
     return cat.most_popular(products(spark, tables_dir), n)
 
 
 def top_reviewed(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Products with the most counted reviews."""
     return cat.top_reviewed(cat.review_counts(products(spark, tables_dir)), k)
 
 
 def list_customers(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """The first customers by number."""
     customers = read_table(spark, tables_dir, "customers")
     return cat.list_rows(customers, "number", n).select("number", "given_name", "surname", "email_address")
 
 
 def customer_reviewer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer with its first reviewer ids."""
     return acc.customer_reviewer_ids(
         read_table(spark, tables_dir, "customers"), read_table(spark, tables_dir, "customer_accounts")
     )
 
 
 def reviews_with_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every review with the reviewer's customer number, 0 when unmapped."""
     return acc.reviews_with_customer(reviews(spark, tables_dir), read_table(spark, tables_dir, "customer_accounts"))
 
 
@@ -132,11 +148,13 @@ def monthly_trending_report(spark: SparkSession, tables_dir: str, output_path: s
 
 
 def trending_products_exact(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
+    """One month's products ranked by the votes their reviews received."""
     month_reviews = cat.reviews_in_month(reviews(spark, tables_dir), year, month)
     return cat.top_by_votes(month_reviews, "product_id")
 
 
 def trending_customers(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
+    """One month's reviewers ranked by the votes their reviews received."""
     month_reviews = cat.reviews_in_month(reviews(spark, tables_dir), year, month)
     return cat.top_by_votes(month_reviews, "customer")
 

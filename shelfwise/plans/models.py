@@ -31,10 +31,12 @@ LABEL = "g3"
 
 
 def students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw student table."""
     return read_table(spark, tables_dir, "student_records")
 
 
 def split_dataset(spark: SparkSession, tables_dir: str, weights=(0.6, 0.4), seed: int = mdl.SEED) -> DataFrame:
+    """Repeatable md5-based train/test split of the student table."""
     return mdl.split_dataset(students(spark, tables_dir), weights, seed)
 
 
@@ -48,6 +50,7 @@ def dictionary_encode(spark: SparkSession, tables_dir: str, dictionary_path: str
 
 
 def to_labeled_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encoded student rows as (label, features)."""
     raw = students(spark, tables_dir)
     dictionaries = mdl.build_dictionaries(raw, mdl.string_columns(raw))
     return mdl.to_labeled_points(mdl.dictionary_encode(raw, dictionaries), LABEL)
@@ -68,22 +71,26 @@ def split_points(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
 
 
 def naive_bayes(spark: SparkSession, tables_dir: str, smoothing: float = 0.5) -> DataFrame:
+    """Naive Bayes predictions for the test split."""
     train, test = split_points(spark, tables_dir)
     labels, model = mdl.fit_naive_bayes(train, smoothing)
     return mdl.classify(model, labels, test)
 
 
 def prediction_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy, mean error and RMSE of the naive Bayes test predictions."""
     return mdl.prediction_metrics(naive_bayes(spark, tables_dir))
 
 
 def tree_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gini tree predictions for the test split."""
     train, test = split_points(spark, tables_dir)
     labels, model = mdl.fit_tree_classifier(train)
     return mdl.classify(model, labels, test)
 
 
 def tree_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variance tree predictions for the test split."""
     train, test = split_points(spark, tables_dir)
     return mdl.regress(mdl.fit_tree_regressor(train), test)
 
@@ -141,6 +148,7 @@ def kmeans_points(spark: SparkSession, tables_dir: str, k: int = 3, max_iter: in
 
 
 def frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.05) -> DataFrame:
+    """Itemsets of two or more items bought together by enough users."""
     actions, _ = select_actions(read_table(spark, tables_dir, "action_events"))
     baskets = actions.filter(F.col("action") == "purchase").select(F.col("user").alias("basket"), F.col("target").alias("item"))
     # The itemset search runs several jobs over the baskets; derive them once.
@@ -148,10 +156,12 @@ def frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float =
 
 
 def tokenize_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document tokens for topic modelling."""
     return feat.tokenize_corpus(read_table(spark, tables_dir, "documents"))
 
 
 def text_topics(spark: SparkSession, tables_dir: str, k: int = 5, n: int = 5) -> DataFrame:
+    """Each topic's heaviest hash buckets with the corpus terms in them."""
     tokens = cut_lineage(feat.tokenize_corpus(read_table(spark, tables_dir, "documents")))
     tf, model = mdl.fit_topics(tokens, k, feat.CORPUS_BUCKETS)
     return mdl.top_topic_terms(tf, model, tokens, n)
@@ -170,14 +180,17 @@ def export_item_features(spark: SparkSession, tables_dir: str, export_path: str
 
 
 def item_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content terms per item from title, group and categories."""
     return feat.item_terms(feat.export_item_features(read_table(spark, tables_dir, "products")))
 
 
 def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-zero hashed term counts per item."""
     return feat.hashed_term_counts(item_terms(spark, tables_dir))
 
 
 def item_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """1,026-value content vectors per item."""
     return feat.item_vectors(feat.export_item_features(read_table(spark, tables_dir, "products")))
 
 

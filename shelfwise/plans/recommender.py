@@ -31,10 +31,12 @@ from shelfwise.streaming.events import stream_ingest_action_events as stream_ing
 
 
 def load_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw event log table."""
     return read_table(spark, tables_dir, "action_events")
 
 
 def load_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of recommendation requests."""
     return read_table(spark, tables_dir, "rec_requests")
 
 
@@ -61,6 +63,7 @@ def train(
 
 
 def serving_index(model: DataFrame, properties: DataFrame) -> DataFrame:
+    """Postings with idf weights, materialized because every request join reads them."""
     return cut_lineage(rec.weighted_postings(rec.postings(model, properties)))
 
 
@@ -104,11 +107,13 @@ def select_actions(spark: SparkSession, tables_dir: str, actions: Sequence[str]
 
 
 def user_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users over all selected actions (N of the likelihood ratios)."""
     accepted, _ = co.select_actions(load_events(spark, tables_dir))
     return co.user_universe(accepted)
 
 
 def cap_interactions(spark: SparkSession, tables_dir: str, max_events: int = co.MAX_EVENTS) -> DataFrame:
+    """Distinct action triples after the per-user, then per-target cap."""
     accepted, _ = co.select_actions(load_events(spark, tables_dir))
     return co.cap_interactions(accepted, max_events).select("action", "user", "target")
 
@@ -150,25 +155,30 @@ def train_cooccurrence_model(
 
 
 def item_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current item properties folded from $set and $unset events."""
     return co.item_properties(load_events(spark, tables_dir))
 
 
 def index_fields(spark: SparkSession, tables_dir: str, actions: Sequence[str] = DEFAULT_ACTIONS) -> DataFrame:
+    """Field names the item index carries: actions plus property names."""
     return co.index_fields(co.item_properties(load_events(spark, tables_dir)), actions)
 
 
 def item_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One document row per (item, field): correlator lists and property values."""
     _, model, properties = train(load_events(spark, tables_dir))
     return co.item_documents(model, properties)
 
 
 def action_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and two sample rows per action and for item metadata."""
     events = load_events(spark, tables_dir)
     accepted, _ = co.select_actions(events)
     return co.action_summary(accepted, co.item_properties(events))
 
 
 def recent_user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recent distinct targets per action for every user named by a request."""
     accepted, _ = co.select_actions(load_events(spark, tables_dir))
     return rec.history_for_requests(accepted, load_requests(spark, tables_dir))
 
@@ -210,19 +220,23 @@ def apply_blacklists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item-only requests: items whose correlator lists resemble the query item's."""
     reqs = load_requests(spark, tables_dir).filter(F.col("item").isNotNull() & F.col("user").isNull())
     return _answer(spark, tables_dir, reqs, use_user=False, drop_purchased=False)
 
 
 def recommend_blended(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User and item terms of each request, weighted by their biases."""
     return _answer(spark, tables_dir)
 
 
 def boost_by_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blended requests plus non-negative field values as weighted boosts."""
     return _answer(spark, tables_dir, use_fields=True)
 
 
 def require_history_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boosted requests where negative biases turn terms and fields into filters."""
     return _answer(spark, tables_dir, use_fields=True, use_filters=True)
 
 
@@ -233,6 +247,7 @@ def serve_recommendation_requests(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def filter_by_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items meeting every negative-bias field clause of each request."""
     properties = co.item_properties(load_events(spark, tables_dir))
     return rec.filter_by_fields(load_requests(spark, tables_dir), properties)
 
