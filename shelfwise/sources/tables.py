@@ -88,6 +88,8 @@ def current_version_path(spark: SparkSession, root: str) -> str:
     jvm = spark.sparkContext._jvm
     root_path = jvm.org.apache.hadoop.fs.Path(root)
     fs = root_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root_path):
+        raise FileNotFoundError(f"no table under {root}")
     versions = [
         int(status.getPath().getName().split("=", 1)[1])
         for status in fs.listStatus(root_path)
