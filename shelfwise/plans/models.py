@@ -96,8 +96,9 @@ def tree_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def student_model_comparison(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
-    """Accuracy, mean error and RMSE of three models on train and test; the
-    report is also written as headed CSV."""
+    """Accuracy, mean error and RMSE of three models on train and test, one
+    row per (model, split); the report is also written as a seven-column
+    headed CSV: the model, then the three metrics on train and on test."""
     train, test = split_points(spark, tables_dir)
     nb_labels, nb = mdl.fit_naive_bayes(train)
     tc_labels, tc = mdl.fit_tree_classifier(train)
@@ -114,7 +115,14 @@ def student_model_comparison(spark: SparkSession, tables_dir: str, report_path:
     for p in parts[1:]:
         union = union.unionByName(p)
     report = mdl.prediction_metrics(union, by=["model", "split"]).select("model", "split", "accuracy", "mean_error", "rmse")
-    report.coalesce(1).write.option("header", True).csv(new_version_path(report_path or fresh_dir(spark, "model-comparison")))
+    wide = report.groupBy("model").agg(
+        *[
+            F.max(F.when(F.col("split") == split, F.col(m))).alias(f"{split}_{m}")
+            for split in ("train", "test")
+            for m in ("accuracy", "mean_error", "rmse")
+        ]
+    )
+    wide.coalesce(1).write.option("header", True).csv(new_version_path(report_path or fresh_dir(spark, "model-comparison")))
     return report
 
 
