@@ -21,7 +21,7 @@ from shelfwise.operators import recommend as rec
 from shelfwise.session import cut_lineage, fresh_dir
 from shelfwise.sources.events import DEFAULT_ACTIONS, read_clean_events, read_events, validate_events
 from shelfwise.sources.events import ingest_action_events as ingest_events
-from shelfwise.sources.tables import publish_version, read_current, read_table, write_table
+from shelfwise.sources.tables import publish_version, read_current, read_table, write_report, write_table
 from shelfwise.streaming.events import stream_ingest_action_events as stream_ingest
 
 
@@ -100,9 +100,12 @@ def stream_ingest_action_events(
 
 
 def select_actions(spark: SparkSession, tables_dir: str, actions: Sequence[str] = DEFAULT_ACTIONS) -> DataFrame:
-    """Valid user actions; rejected rows are counted and written to a quarantine table."""
+    """Valid user actions; rejected rows are written to a quarantine table
+    and their number to a one-row report beside it."""
     accepted, rejected = co.select_actions(load_events(spark, tables_dir), actions)
-    write_table(rejected, fresh_dir(spark, "actions-quarantine"))
+    root = fresh_dir(spark, "actions-quarantine")
+    write_table(rejected, f"{root}/rows")
+    write_report(spark, f"{root}/report", rejected_rows=spark.read.parquet(f"{root}/rows").count())
     return accepted
 
 
