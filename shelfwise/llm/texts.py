@@ -6,6 +6,8 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 
+import regex
+
 # Words are runs of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 find_words = re.compile(WORD).findall
@@ -13,8 +15,8 @@ find_words = re.compile(WORD).findall
 # Characters of text whose word lists a task holds at once.
 SLICE_CHARS = 1 << 20
 
-# Distinct words a task remembers before it starts afresh (about 200 bytes each).
-MEMO_WORDS = 600_000
+# Distinct words a process remembers (about 200 bytes each).
+MEMO_WORDS = 800_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,10 +42,32 @@ def text_slices(texts: list[str | None], chars: int = SLICE_CHARS) -> Iterator[l
 
 def learn(memo: dict, words: Iterable[list[str]], encode: Callable[[list[str]], Iterable]) -> dict:
     """Add an entry to ``memo`` for every word it lacks, encoding each distinct
-    new word once.  The memo is emptied first when it has grown too large."""
+    new word once.  A memo that has grown too large first forgets its newer half:
+    common words were met early."""
     if len(memo) > MEMO_WORDS:
-        memo.clear()
+        for word in list(memo)[MEMO_WORDS // 2 :]:
+            del memo[word]
     new = list(set().union(*words).difference(memo))
     if new:
         memo.update(zip(new, encode(new)))
     return memo
+
+
+# How byte-level vocabularies split a text before merging bytes: contractions,
+# runs of letters, digits or other signs with one leading blank, white space.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+split_byte_level = regex.compile(BYTE_LEVEL_SPLIT).findall
+
+find_blank_words = re.compile(" ?[^ ]+").findall
+touching_blanks = re.compile(r"\s | \s| \Z").search
+
+
+def pieces(text: str) -> list[str]:
+    """Cut a text where :data:`BYTE_LEVEL_SPLIT` surely cuts it too, so that each
+    piece can be split on its own and remembered.
+
+    A single blank between two signs always opens a new match.  Texts with
+    longer white space around a blank are split by the pattern itself, whose
+    matches split into themselves.
+    """
+    return split_byte_level(text) if touching_blanks(text) else find_blank_words(text)
