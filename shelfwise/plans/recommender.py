@@ -22,7 +22,6 @@ from shelfwise.session import cut_lineage, fresh_dir
 from shelfwise.sources.events import DEFAULT_ACTIONS, read_clean_events, read_events, validate_events
 from shelfwise.sources.events import ingest_action_events as ingest_events
 from shelfwise.sources.tables import publish_version, read_current, read_table, write_report, write_table
-from shelfwise.streaming.events import stream_ingest_action_events as stream_ingest
 
 
 # --------------------------------------------------------------------------- #
@@ -85,20 +84,6 @@ def ingest_action_events(
     return read_clean_events(spark, f"{root}/clean")
 
 
-def stream_ingest_action_events(
-    spark: SparkSession,
-    tables_dir: str,
-    output_root: str | None = None,
-    actions: Sequence[str] = DEFAULT_ACTIONS,
-) -> DataFrame:
-    """Ingest ``action_events`` as a stream with a checkpoint; returns the
-    clean table accumulated over all batches."""
-    root = output_root or fresh_dir(spark, "event-stream")
-    return stream_ingest(
-        spark, tables_dir, f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint", actions, "action_events.parquet"
-    )
-
-
 def select_actions(spark: SparkSession, tables_dir: str, actions: Sequence[str] = DEFAULT_ACTIONS) -> DataFrame:
     """Valid user actions; rejected rows are written to a quarantine table
     and their number to a one-row report beside it."""
