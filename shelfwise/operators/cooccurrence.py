@@ -56,6 +56,8 @@ def select_actions(
     if not deduplicated:
         accepted = accepted.dropDuplicates(["event_id"])
     rejected = tagged.filter(F.col("reason").isNotNull())
+    if not deduplicated:
+        rejected = rejected.dropDuplicates(["event_id"])
     return accepted, rejected
 
 
@@ -205,15 +207,15 @@ def action_summary(actions: DataFrame, properties: DataFrame) -> DataFrame:
     def summarize(df: DataFrame, source, key) -> DataFrame:
         text = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
         return (
-            df.groupBy(source.alias("source"))
+            df.groupBy(*source)
             .agg(
                 F.count(F.lit(1)).alias("rows"),
                 F.min_by(text, key).alias("first"),
                 F.max_by(text, key).alias("last"),
             )
-            .select("source", "rows", F.array_distinct(F.array("first", "last")).alias("samples"))
+            .select(*[s for s in ("source",) if source], "rows", F.array_distinct(F.array_compact(F.array("first", "last"))).alias("samples"))
         )
 
-    per_action = summarize(actions, F.col("action"), F.col("event_id"))
-    metadata = summarize(properties, F.lit("item_properties"), F.concat_ws("|", "item", "field"))
-    return per_action.unionByName(metadata)
+    per_action = summarize(actions, [F.col("action").alias("source")], F.col("event_id"))
+    metadata = summarize(properties, [], F.concat_ws("|", "item", "field"))
+    return per_action.unionByName(metadata.select(F.lit("item_properties").alias("source"), "*"))

@@ -11,13 +11,49 @@ in a single distributed pass instead of one search call each.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.numbering import number_rows
 from shelfwise.functions.scoring import idf
 
 MAX_QUERY_EVENTS = 100
 DEFAULT_NUM = 20
+MATCHES_PER_TASK = 200_000  # of one term; hotter terms are split
+
+
+class EngineSettings(NamedTuple):
+    """What holds for a request that does not say otherwise.
+
+    ``fields`` are ``(name, values, bias)`` clauses added to those of every
+    request.  Items on which the user has one of ``blacklist_events`` are not
+    recommended: ``None`` means the primary action, an empty list no action.
+    """
+
+    user_bias: float | None = None
+    item_bias: float | None = None
+    return_self: bool = False
+    num: int = DEFAULT_NUM
+    blacklist_events: Sequence[str] | None = None
+    fields: Sequence[tuple[str, Sequence[str], float]] = ()
+
+    def apply(self, requests: DataFrame) -> DataFrame:
+        """Requests with the settings filled in where they are null."""
+        kind = requests.schema["fields"].dataType
+        added = F.from_json(F.lit(json.dumps([dict(zip(("name", "values", "bias"), f)) for f in self.fields])), kind)
+        return requests.withColumns(
+            {
+                "user_bias": F.coalesce("user_bias", F.lit(self.user_bias).cast("double")),
+                "item_bias": F.coalesce("item_bias", F.lit(self.item_bias).cast("double")),
+                "return_self": F.coalesce("return_self", F.lit(self.return_self)),
+                "num": F.coalesce("num", F.lit(self.num)),
+                "fields": F.concat(F.coalesce("fields", F.array().cast(kind)), added),
+            }
+        )
 
 
 def postings(model: DataFrame, properties: DataFrame) -> DataFrame:
@@ -36,7 +72,7 @@ def postings(model: DataFrame, properties: DataFrame) -> DataFrame:
 
 
 def weighted_postings(index: DataFrame) -> DataFrame:
-    """Postings with ``idf2`` = idf^2 of their (field, term).
+    """Postings with ``df``, the items of their (field, term), and ``idf2`` = idf^2.
 
     ``D`` (items in the index) is one number; ``df`` per (field, term) is a
     partially combined count.
@@ -46,7 +82,7 @@ def weighted_postings(index: DataFrame) -> DataFrame:
     doc_freq = by_term.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     return index.join(doc_freq, ["field", "term"]).withColumn(
         "idf2", F.pow(idf(F.lit(items), F.col("df")), 2)
-    ).drop("df")
+    )
 
 
 def recent_history(actions: DataFrame, users: DataFrame | None = None, max_events: int = MAX_QUERY_EVENTS) -> DataFrame:
@@ -75,10 +111,28 @@ def score_terms(terms: DataFrame, index: DataFrame) -> DataFrame:
     ``property`` only matches property postings.  Any matched term makes an
     item a candidate, even with weight 0.
     """
-    matched = terms.join(index, ["field", "term"]).filter(
+    matched = match_terms(terms, index)
+    return matched.groupBy("request_id", "item").agg(F.sum(F.col("weight") * F.col("idf2")).alias("score"))
+
+
+def match_terms(terms: DataFrame, index: DataFrame) -> DataFrame:
+    """Join request terms with the postings they match.
+
+    A term that very many requests use and very many items hold would meet in
+    one task.  So every term is split into as many parts as its matches need:
+    its requests are dealt out over the parts, and each part gets its postings.
+    """
+    key = ["field", "term"]
+    held = index.groupBy(*key).agg(F.max("df").alias("df"))
+    parts = terms.groupBy(*key).agg(F.count("*").alias("asked")).join(held, key)
+    parts = parts.select(*key, F.ceil(F.col("asked") * F.col("df") / MATCHES_PER_TASK).cast("int").alias("parts"))
+    part_of = F.pmod(F.xxhash64("request_id"), F.col("parts")).cast("int")
+    asked = terms.join(parts, key).withColumn("part", part_of).drop("parts")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    copied = index.join(parts, key).withColumn("part", every_part).drop("parts")
+    return asked.join(copied, [*key, "part"]).filter(
         (F.col("scope") == "any") | (F.col("source") == F.col("scope"))
     )
-    return matched.groupBy("request_id", "item").agg(F.sum(F.col("weight") * F.col("idf2")).alias("score"))
 
 
 def rank_and_cut(scored: DataFrame, num_col: str | None, bound: int, key: str = "request_id") -> DataFrame:
@@ -94,16 +148,15 @@ def rank_and_cut(scored: DataFrame, num_col: str | None, bound: int, key: str =
     return ranked
 
 
-def purchased_pairs(actions: DataFrame, primary: str) -> DataFrame:
-    """Distinct ``(user, item)`` of the primary action over the whole log."""
-    return actions.filter(F.col("action") == primary).select("user", F.col("target").alias("item")).distinct()
+def acted_on(actions: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Distinct ``(user, item)`` of the named actions over the whole log."""
+    return actions.filter(F.col("action").isin(list(names))).select("user", F.col("target").alias("item")).distinct()
 
 
 def apply_blacklists(
     ranked: DataFrame,
     requests: DataFrame,
     purchased: DataFrame | None,
-    drop_query_item: bool = True,
 ) -> DataFrame:
     """Remove blacklisted items from ranked ``(request_id, item, score, rank)`` rows.
 
@@ -120,17 +173,13 @@ def apply_blacklists(
         "return_self",
     )
     joined = ranked.join(attrs, "request_id")
-    keep = ~F.coalesce(F.array_contains(F.col("blacklist_items"), F.col("item")), F.lit(False))
-    if drop_query_item:
-        keep = keep & ~(
-            F.coalesce(F.col("req_item") == F.col("item"), F.lit(False))
-            & ~F.coalesce(F.col("return_self"), F.lit(False))
-        )
-    survivors = joined.filter(keep)
+    listed = F.coalesce(F.array_contains(F.col("blacklist_items"), F.col("item")), F.lit(False))
+    itself = F.coalesce(F.col("req_item") == F.col("item"), F.lit(False)) & ~F.coalesce("return_self", F.lit(False))
+    survivors = joined.filter(~listed & ~itself)
     if purchased is not None:
         bought = purchased.select(F.col("user").alias("req_user"), "item")
         survivors = survivors.join(bought, ["req_user", "item"], "left_anti")
-    return survivors.select("request_id", "item", "score", "rank")
+    return survivors.select(*ranked.columns)
 
 
 def user_terms(requests: DataFrame, history: DataFrame) -> DataFrame:
@@ -160,21 +209,25 @@ def item_terms(requests: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def field_clauses(requests: DataFrame) -> DataFrame:
-    """Request fields exploded to ``(request_id, clause, name, value, bias)``."""
+    """Request fields as rows ``(request_id, clause, name, value, bias)``, one
+    for each distinct value.  A clause with an empty list has one row with a
+    null value; fields that lack a name, values or bias are left out."""
     fields = requests.select("request_id", F.posexplode("fields").alias("clause", "f"))
-    return fields.select(
+    stated = F.col("f.name").isNotNull() & F.col("f.values").isNotNull() & F.col("f.bias").isNotNull()
+    values = F.array_distinct(F.filter("f.values", lambda v: v.isNotNull()))
+    return fields.filter(stated).select(
         "request_id",
         "clause",
         F.col("f.name").alias("name"),
-        F.explode(F.array_distinct(F.col("f.values"))).alias("value"),
+        F.explode_outer(values).alias("value"),
         F.col("f.bias").alias("bias"),
-    ).filter(F.col("name").isNotNull() & F.col("value").isNotNull() & F.col("bias").isNotNull())
+    )
 
 
 def boost_terms(requests: DataFrame) -> DataFrame:
     """Field values with bias >= 0 as optional terms weighing their bias.
     Identical (name, value, bias) clauses of a request count once."""
-    clauses = field_clauses(requests).filter(F.col("bias") >= 0)
+    clauses = field_clauses(requests).filter((F.col("bias") >= 0) & F.col("value").isNotNull())
     return clauses.select("request_id", "name", "value", "bias").distinct().select(
         "request_id",
         F.col("name").alias("field"),
@@ -189,7 +242,8 @@ def filter_clause_terms(
 ) -> DataFrame:
     """All filter clauses as ``(request_id, clause, field, term, scope)``.
 
-    A field with negative bias is one clause over property values.  When
+    A field with negative bias is one clause over property values; without
+    values it is a clause with a null term, which nothing meets.  When
     ``with_terms`` is set, a negative ``user_bias`` turns the user's history
     into one clause per action, and a negative ``item_bias`` does the same for
     the item's correlators.  Actions without terms give no clause.
@@ -223,28 +277,19 @@ def filter_clause_terms(
 
 
 def passing_items(clause_terms: DataFrame, index: DataFrame) -> DataFrame:
-    """``(request_id, item, clauses_met, clauses)``: how many of a request's
-    clauses an item meets (at least one term of the clause matches)."""
+    """``(request_id, item)`` for items that meet every clause of the request:
+    at least one term of each."""
     clauses = clause_terms.groupBy("request_id").agg(F.countDistinct("clause").alias("clauses"))
-    met = (
-        clause_terms.join(index, ["field", "term"])
-        .filter((F.col("scope") == "any") | (F.col("source") == F.col("scope")))
-        .select("request_id", "clause", "item")
-        .distinct()
-        .groupBy("request_id", "item")
-        .agg(F.count(F.lit(1)).alias("clauses_met"))
-    )
-    return met.join(clauses, "request_id")
+    met = match_terms(clause_terms, index).groupBy("request_id", "item").agg(F.countDistinct("clause").alias("met"))
+    return met.join(clauses, "request_id").filter(F.col("met") == F.col("clauses")).select("request_id", "item")
 
 
 def filter_by_fields(requests: DataFrame, properties: DataFrame) -> DataFrame:
     """``(request_id, item)`` for items meeting every negative-bias field clause."""
-    index = properties.select("field", F.explode("values").alias("term"), "item").withColumn(
-        "source", F.lit("property")
-    ).distinct()
-    clause_terms = filter_clause_terms(requests, None, None, with_terms=False)
-    passing = passing_items(clause_terms, index)
-    return passing.filter(F.col("clauses_met") == F.col("clauses")).select("request_id", "item")
+    index = properties.select("field", F.explode("values").alias("term"), "item").distinct()
+    held = index.groupBy("field", "term").agg(F.count("*").alias("df"))
+    index = index.join(held, ["field", "term"]).withColumn("source", F.lit("property"))
+    return passing_items(filter_clause_terms(requests, None, None, with_terms=False), index)
 
 
 def answer_requests(
@@ -258,25 +303,22 @@ def answer_requests(
     use_item: bool = True,
     use_fields: bool = False,
     use_filters: bool = False,
+    score_filters: bool = False,
     drop_purchased: bool = True,
-    drop_query_item: bool = True,
+    settings: EngineSettings = EngineSettings(),
     max_query_events: int = MAX_QUERY_EVENTS,
-    default_num: int = DEFAULT_NUM,
 ) -> DataFrame:
     """Answer a table of requests: ``(request_id, item, score, rank)``.
 
     ``index`` is :func:`weighted_postings` output.  Flags select which parts
     of a request are honoured, from user history only up to the full request
-    with boosts, filters and blacklists.  Requests naming neither a user nor
-    an item give no rows.  Filters apply before the cut to ``num``;
+    with boosts, filters and blacklists.  With ``score_filters`` the values of
+    filtering fields also add to the score, once each.  Requests naming neither
+    a user nor an item give no rows.  Filters apply before the cut to ``num``;
     blacklists after it.
     """
-    reqs = requests.filter(F.col("user").isNotNull() | F.col("item").isNotNull()).withColumn(
-        "num", F.coalesce(F.col("num"), F.lit(default_num))
-    )
-    history = None
-    if use_user or use_filters:
-        history = recent_history(actions, reqs.filter(F.col("user").isNotNull()).select("user"), max_query_events)
+    reqs = settings.apply(requests.filter(F.col("user").isNotNull() | F.col("item").isNotNull()))
+    history = history_for_requests(actions, reqs, max_query_events) if use_user or use_filters else None
     parts: list[DataFrame] = []
     if use_user:
         parts.append(user_terms(reqs, history))
@@ -284,24 +326,74 @@ def answer_requests(
         parts.append(item_terms(reqs, model))
     if use_fields:
         parts.append(boost_terms(reqs))
+    if score_filters:
+        values = field_clauses(reqs).filter((F.col("bias") < 0) & F.col("value").isNotNull())
+        values = values.select("request_id", F.col("name").alias("field"), F.col("value").alias("term")).distinct()
+        parts.append(values.withColumns({"weight": F.lit(1.0), "scope": F.lit("property")}))
     terms = parts[0]
     for p in parts[1:]:
         terms = terms.unionByName(p)
     scored = score_terms(terms, index)
     if use_filters:
-        clause_terms = filter_clause_terms(reqs, history, model)
-        clause_counts = clause_terms.groupBy("request_id").agg(F.countDistinct("clause").alias("clauses"))
-        passing = passing_items(clause_terms, index).filter(F.col("clauses_met") == F.col("clauses"))
-        scored = (
-            scored.join(clause_counts, "request_id", "left")
-            .join(passing.select("request_id", "item", F.lit(True).alias("passes")), ["request_id", "item"], "left")
-            .filter(F.col("clauses").isNull() | F.col("passes").isNotNull())
-            .select("request_id", "item", "score")
-        )
+        scored = keep_passing(scored, filter_clause_terms(reqs, history, model), index)
     bound = reqs.agg(F.max("num")).first()[0] or 0
     ranked = rank_and_cut(scored.join(reqs.select("request_id", "num"), "request_id"), "num", max(int(bound), 1))
-    purchased = purchased_pairs(actions, primary) if drop_purchased else None
-    return apply_blacklists(ranked, reqs, purchased, drop_query_item)
+    names = [primary] if settings.blacklist_events is None else settings.blacklist_events
+    return apply_blacklists(ranked, reqs, acted_on(actions, names) if drop_purchased and names else None).select(
+        "request_id", "item", "score", "rank"
+    )
+
+
+def keep_passing(candidates: DataFrame, clause_terms: DataFrame, index: DataFrame) -> DataFrame:
+    """Those ``(request_id, item)`` rows that meet all filters of their request."""
+    filtered = clause_terms.select("request_id", F.lit(True).alias("filtered")).distinct()
+    passing = passing_items(clause_terms, index).withColumn("passes", F.lit(True))
+    checked = candidates.join(filtered, "request_id", "left").join(passing, ["request_id", "item"], "left")
+    return checked.filter(F.col("filtered").isNull() | F.col("passes")).select(*candidates.columns)
+
+
+def backfill(
+    answers: DataFrame, requests: DataFrame, actions: DataFrame, model: DataFrame, index: DataFrame, primary: str
+) -> DataFrame:
+    """Fill answers up to each request's ``num`` with popular items.
+
+    Popular items are those most users have the ``primary`` action on.  An item
+    is not added twice, nor when a blacklist or filter of the request rules it
+    out.  ``source`` says where a row comes from; ranks run over both sources.
+
+    A request without filters looks at the most popular items only: as many as
+    it misses plus as many as may be ruled out.  One with filters looks at the
+    items that pass them.
+    """
+    reqs = EngineSettings().apply(requests.filter(F.col("user").isNotNull() | F.col("item").isNotNull()))
+    bought = acted_on(actions, [primary])
+    users = bought.groupBy("item").agg(F.count("*").cast("double").alias("score"))
+    popular = number_rows(users, [F.desc("score"), F.asc("item")], "place")
+    clause_terms = filter_clause_terms(reqs, history_for_requests(actions, reqs), model)
+    filtered = clause_terms.select("request_id").distinct()
+
+    listed = answers.groupBy("request_id").agg(F.count("*").alias("listed"))
+    owned = bought.groupBy("user").agg(F.count("*").alias("owned"))
+    missing = reqs.join(listed, "request_id", "left").join(owned, "user", "left").select(
+        "request_id",
+        (F.col("num") - F.coalesce("listed", F.lit(0))).alias("missing"),
+        sum([F.coalesce(c, F.lit(0)) for c in (F.col("listed"), F.col("owned"), F.array_size("blacklist_items"))], F.lit(1)).alias("ruled_out"),
+    )
+    missing = missing.filter("missing > 0")
+    free = missing.join(filtered, "request_id", "left_anti")
+    places = F.explode(F.sequence(F.lit(1).cast("long"), F.col("missing") + F.col("ruled_out")))
+    by_place = free.select("request_id", "missing", places.alias("place")).join(popular, "place")
+    by_filter = missing.join(passing_items(clause_terms, index), "request_id").join(popular, "item")
+    columns = ["request_id", "missing", "item", "score", "place"]
+    candidates = by_place.select(*columns).unionByName(by_filter.select(*columns))
+    candidates = candidates.join(answers.select("request_id", "item"), ["request_id", "item"], "left_anti")
+    allowed = apply_blacklists(candidates, reqs, bought)
+    order = Window.partitionBy("request_id").orderBy("place")
+    added = allowed.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= F.col("missing"))
+
+    engine = answers.select("request_id", "item", F.lit("engine").alias("source"), "score", F.col("rank").alias("nth"))
+    rows = engine.unionByName(added.select("request_id", "item", F.lit("popular").alias("source"), "score", "nth"))
+    return rows.withColumn("rank", F.row_number().over(Window.partitionBy("request_id").orderBy("source", "nth"))).drop("nth")
 
 
 def recommend_for_all_users(
@@ -324,7 +416,7 @@ def recommend_for_all_users(
         F.lit("any").alias("scope"),
     )
     ranked = rank_and_cut(score_terms(terms, index), None, num)
-    bought = purchased_pairs(actions, primary).withColumnRenamed("user", "request_id")
+    bought = acted_on(actions, [primary]).withColumnRenamed("user", "request_id")
     return ranked.join(bought, ["request_id", "item"], "left_anti").select(
         F.col("request_id").alias("user"), "item", "score", "rank"
     )

@@ -180,6 +180,48 @@ def recommend_for_all_users(spark: SparkSession, tables_dir: str, output_path: s
     return read_current(spark, root)
 
 
+def cooccurrence_holdout_evaluation(spark: SparkSession, tables_dir: str, cutoff: str = "2026-06-01 00:00:00") -> DataFrame:
+    """How well recommendations from events before ``cutoff`` (UTC) foresee the
+    items each user buys for the first time after it.
+
+    One row per user with such items.  The share of users with a hit and the
+    share of items foreseen go to a one-row report.
+    """
+    events = load_events(spark, tables_dir)
+    early = events.filter(F.col("event_time") < F.lit(cutoff).cast("timestamp"))
+    actions, model, properties = train(early)
+    found = rec.recommend_for_all_users(actions, serving_index(model, properties), DEFAULT_ACTIONS[0])
+    accepted, _ = co.select_actions(events.filter(F.col("event_time") >= F.lit(cutoff).cast("timestamp")))
+    bought = rec.acted_on(accepted, DEFAULT_ACTIONS[:1])
+    tests = bought.join(rec.acted_on(actions, DEFAULT_ACTIONS[:1]), ["user", "item"], "left_anti")
+    tests = tests.withColumn("test", F.lit(True))
+    tested = found.join(tests.select("user").distinct(), "user", "left_semi").select("user", "item", "rank")
+    both = tests.join(tested, ["user", "item"], "full")
+    hit = F.col("test") & F.col("rank").isNotNull()
+    result = both.groupBy("user").agg(
+        F.count("test").alias("n_test"),
+        F.count("rank").alias("n_recommended"),
+        F.count_if(F.coalesce(hit, F.lit(False))).alias("n_hits"),
+        F.min(F.when(hit, F.col("rank"))).alias("first_hit_rank"),
+    )
+    result = cut_lineage(result, "holdout")
+    totals = result.agg(F.count_if(F.col("n_hits") > 0), F.count("*"), F.sum("n_hits"), F.sum("n_test")).first()
+    users_hit, users, hits, items = (x or 0 for x in totals)
+    write_report(spark, fresh_dir(spark, "holdout-report"), users_with_hit=users_hit / max(users, 1), items_foreseen=hits / max(items, 1))
+    return result
+
+
+def published_index(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
+    """The current item index under ``root``.  Trains on ``events`` and publishes
+    one first when there is none."""
+    try:
+        return read_current(spark, root)
+    except FileNotFoundError:
+        _, model, properties = train(events)
+        publish_version(serving_index(model, properties), root)
+        return read_current(spark, root)
+
+
 def _answer(spark: SparkSession, tables_dir: str, requests: DataFrame | None = None, **flags) -> DataFrame:
     actions, model, properties = train(load_events(spark, tables_dir))
     reqs = requests if requests is not None else load_requests(spark, tables_dir)
@@ -187,24 +229,10 @@ def _answer(spark: SparkSession, tables_dir: str, requests: DataFrame | None = N
 
 
 def recommend_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """User-history requests; item, fields and return_self are not used."""
+    """Answers from user histories alone; the request's item and return_self only
+    matter for what is removed in the end."""
     reqs = load_requests(spark, tables_dir).filter(F.col("user").isNotNull())
-    return _answer(spark, tables_dir, reqs, use_item=False, drop_query_item=False)
-
-
-def apply_blacklists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Blacklists over the ranked, cut user-history results of every request
-    that names a user; (c) uses the request's item and ``return_self``."""
-    actions, model, properties = train(load_events(spark, tables_dir))
-    reqs = load_requests(spark, tables_dir).filter(F.col("user").isNotNull()).withColumn(
-        "num", F.coalesce(F.col("num"), F.lit(rec.DEFAULT_NUM))
-    )
-    index = serving_index(model, properties)
-    history = rec.history_for_requests(actions, reqs)
-    scored = rec.score_terms(rec.user_terms(reqs, history), index)
-    bound = reqs.agg(F.max("num")).first()[0] or 1
-    ranked = rec.rank_and_cut(scored.join(reqs.select("request_id", "num"), "request_id"), "num", int(bound))
-    return rec.apply_blacklists(ranked, reqs, rec.purchased_pairs(actions, DEFAULT_ACTIONS[0]))
+    return _answer(spark, tables_dir, reqs, use_item=False)
 
 
 def similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,10 +256,49 @@ def require_history_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _answer(spark, tables_dir, use_fields=True, use_filters=True)
 
 
-def serve_recommendation_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full request semantics: user and item terms with biases, field
-    boosts and filters, history filters, num, blacklists and return_self."""
-    return _answer(spark, tables_dir, use_fields=True, use_filters=True)
+def recommend_with_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A full list for every valid request: engine results, then popular items."""
+    actions, model, properties = train(load_events(spark, tables_dir))
+    index, requests = serving_index(model, properties), load_requests(spark, tables_dir)
+    answers = rec.answer_requests(
+        requests, actions, model, index, DEFAULT_ACTIONS[0], use_fields=True, use_filters=True, score_filters=True
+    )
+    return rec.backfill(cut_lineage(answers, "answers"), requests, actions, model, index, DEFAULT_ACTIONS[0])
+
+
+def serve_recommendation_requests(
+    spark: SparkSession,
+    tables_dir: str,
+    index_root: str | None = None,
+    trained_before: str | None = None,
+    settings: rec.EngineSettings = rec.EngineSettings(),
+) -> DataFrame:
+    """Answer requests in full from the index published under ``index_root``.
+
+    Only when there is none yet, one is trained on the events created before
+    ``trained_before`` (UTC; default: all) and published there.  Histories and
+    blacklists always use the whole log.
+    """
+    events = load_events(spark, tables_dir)
+    known = events if trained_before is None else events.filter(F.col("creation_time") < F.lit(trained_before).cast("timestamp"))
+    index = published_index(spark, known, index_root or fresh_dir(spark, "served-index"))
+    model = index.filter(F.col("source") == "model").select("item", F.col("field").alias("action"), "term")
+    actions = cut_lineage(co.select_actions(events)[0], "actions")
+    return rec.answer_requests(
+        load_requests(spark, tables_dir), actions, model, index, DEFAULT_ACTIONS[0],
+        use_fields=True, use_filters=True, score_filters=True, settings=settings,
+    )
+
+
+DEPLOYED_SETTINGS = rec.EngineSettings(
+    user_bias=2.0, item_bias=0.5, blacklist_events=("purchase", "view"), fields=(("category", ("Books", "Music"), 1.5),)
+)
+
+
+def serve_published_model(spark: SparkSession, tables_dir: str, index_root: str | None = None) -> DataFrame:
+    """The recommender as deployed: an index trained before May 2026 answers
+    later requests under the deployed engine settings."""
+    return serve_recommendation_requests(spark, tables_dir, index_root, "2026-05-01 00:00:00", DEPLOYED_SETTINGS)
 
 
 def filter_by_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -415,21 +482,23 @@ _ITEM_TERMS = """
   FROM reqs r JOIN model m ON m.item = r.item"""
 _FIELD_ROWS = """
 field_rows AS (
-  SELECT request_id, clause, f.name AS name, unnest(list_distinct(f."values")) AS value, f.bias AS bias
+  SELECT request_id, clause, f.name AS name, f.bias AS bias,
+         unnest(CASE WHEN len(list_distinct(f."values")) = 0 THEN [NULL] ELSE list_distinct(f."values") END) AS value
   FROM (SELECT request_id, unnest(fields) AS f, generate_subscripts(fields, 1) AS clause FROM reqs)
+  WHERE f.name IS NOT NULL AND f."values" IS NOT NULL AND f.bias IS NOT NULL
 )"""
 _BOOST_TERMS = """
   SELECT DISTINCT request_id, name AS field, value AS term, bias AS weight, 'property' AS scope
-  FROM field_rows WHERE bias >= 0 AND name IS NOT NULL AND value IS NOT NULL"""
+  FROM field_rows WHERE bias >= 0 AND value IS NOT NULL"""
 
 
-def _answer_sql(term_parts: list[str], filters: bool, purchased: bool, query_item: bool, where: str) -> str:
+def _answer_sql(term_parts: list[str], filters: bool, purchased: bool, where: str) -> str:
     clauses = ""
     if filters:
         clauses = """,
 clause_terms AS (
   SELECT request_id, 'field:' || clause AS clause, name AS field, value AS term, 'property' AS scope
-  FROM field_rows WHERE bias < 0 AND name IS NOT NULL AND value IS NOT NULL
+  FROM field_rows WHERE bias < 0
   UNION ALL
   SELECT r.request_id, 'user:' || h.action, h.action, h.target, 'any'
   FROM reqs r JOIN history h ON h."user" = r."user" WHERE r.user_bias < 0
@@ -453,8 +522,7 @@ met AS (
     if purchased:
         drops.append('NOT EXISTS (SELECT 1 FROM bought b WHERE b."user" = r."user" AND b.item = k.item)')
     drops.append("NOT coalesce(list_contains(r.blacklist_items, k.item), false)")
-    if query_item:
-        drops.append("NOT (coalesce(r.item = k.item, false) AND NOT coalesce(r.return_self, false))")
+    drops.append("NOT (coalesce(r.item = k.item, false) AND NOT coalesce(r.return_self, false))")
     return f"""WITH {_PIPELINE},{REQUESTS_CTE},{_FIELD_ROWS}{clauses},
 terms AS ({' UNION ALL '.join(term_parts)}),
 scored AS (
@@ -473,15 +541,14 @@ FROM ranked k JOIN reqs r USING (request_id)
 WHERE k.rank <= r.num AND {where} AND {' AND '.join(drops)}"""
 
 
-RECOMMEND_FOR_REQUESTS_SQL = _answer_sql([_USER_TERMS], False, True, False, 'r."user" IS NOT NULL')
-APPLY_BLACKLISTS_SQL = _answer_sql([_USER_TERMS], False, True, True, 'r."user" IS NOT NULL')
-SIMILAR_ITEMS_SQL = _answer_sql([_ITEM_TERMS], False, False, True, 'r.item IS NOT NULL AND r."user" IS NULL')
-RECOMMEND_BLENDED_SQL = _answer_sql([_USER_TERMS, _ITEM_TERMS], False, True, True, "true")
-BOOST_BY_FIELDS_SQL = _answer_sql([_USER_TERMS, _ITEM_TERMS, _BOOST_TERMS], False, True, True, "true")
-REQUIRE_HISTORY_MATCH_SQL = _answer_sql([_USER_TERMS, _ITEM_TERMS, _BOOST_TERMS], True, True, True, "true")
+RECOMMEND_FOR_REQUESTS_SQL = _answer_sql([_USER_TERMS], False, True, 'r."user" IS NOT NULL')
+SIMILAR_ITEMS_SQL = _answer_sql([_ITEM_TERMS], False, False, 'r.item IS NOT NULL AND r."user" IS NULL')
+RECOMMEND_BLENDED_SQL = _answer_sql([_USER_TERMS, _ITEM_TERMS], False, True, "true")
+BOOST_BY_FIELDS_SQL = _answer_sql([_USER_TERMS, _ITEM_TERMS, _BOOST_TERMS], False, True, "true")
+REQUIRE_HISTORY_MATCH_SQL = _answer_sql([_USER_TERMS, _ITEM_TERMS, _BOOST_TERMS], True, True, "true")
 FILTER_BY_FIELDS_SQL = f"""WITH {PROPERTIES_CTE},
 reqs AS (SELECT * FROM rec_requests),{_FIELD_ROWS},
-clauses AS (SELECT * FROM field_rows WHERE bias < 0 AND name IS NOT NULL AND value IS NOT NULL),
+clauses AS (SELECT * FROM field_rows WHERE bias < 0),
 prop_terms AS (SELECT DISTINCT item, field, unnest("values") AS term FROM props),
 met AS (
   SELECT c.request_id, p.item, count(DISTINCT c.clause) AS n
