@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 SKETCH = 32
 LEAST_ESTIMATE = 0.4  # more than five standard errors below 0.8
 LONG_LIST = 200
-ENOUGH_KEYS = 20  # keys in short lists that surely bring a document together with its likes
+ENOUGH_KEYS = 20  # keys outside long lists that surely bring a document together with its likes
 BLOCK = 1000  # members of a list that meet in one join key
 NO_ID = -(1 << 63)  # stands for a null id
 
@@ -72,7 +72,7 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
 
 def estimate(a: Column, b: Column) -> Column:
     """Similarity of two sets by the smallest hashes of their union."""
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
+    union = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
     return F.size(F.array_intersect(F.array_intersect(a, b), union)) / F.size(union)
 
 
@@ -114,13 +114,13 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     neighbours = F.transform(
         F.sequence(F.lit(0), F.size("sketch") - 2), lambda i: F.xxhash64(F.get("sketch", i), F.get("sketch", i + 1))
     )
-    postings = classes.where("n > 1").select("class", F.explode(neighbours).alias("key"))
+    postings = classes.where("n > 1").select("class", (F.size("sketch") - 1).alias("keys"), F.explode(neighbours).alias("key"))
     lengths = postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
     listed = cut_lineage(postings.join(lengths, "key"), "lists")
 
     # A typical member has its hashes in long lists: edits bring in rare ones.
     typical = listed.groupBy("class").agg(
-        F.sum(F.log("length")).alias("typical"), F.sum((F.col("length") <= LONG_LIST).cast("int")).alias("short_lists")
+        F.sum(F.log("length")).alias("typical"), F.count_if(F.col("length") > LONG_LIST).alias("long_lists")
     )
     members = cut_lineage(listed.join(typical, "class"), "members")
     centres = members.groupBy("key").agg(F.max_by("class", F.struct(F.round("typical", 6), -F.col("class"))).alias("centre"))
@@ -134,8 +134,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     groups = cut_lineage(connected_components(confirmed(stars, docs, words, percent)), "groups")
 
     # What is not connected yet meets in lists that hold more than one group.  A
-    # document with enough keys in short lists need not meet others in long ones.
-    grouped = members.where((F.col("length") <= LONG_LIST) | (F.col("short_lists") < ENOUGH_KEYS))
+    # document with enough other keys need not meet others in long lists.
+    grouped = members.where((F.col("length") <= LONG_LIST) | (F.col("keys") - F.col("long_lists") < ENOUGH_KEYS))
     grouped = grouped.join(groups, grouped["class"] == groups["node"], "left")
     grouped = grouped.select("key", "class", F.coalesce("component", "class").alias("group"))
     mixed = grouped.groupBy("key").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
