@@ -10,17 +10,19 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
 from pyspark.ml.clustering import KMeans, LDA
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, VectorSlicer
 from pyspark.ml.fpm import FPGrowth
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.functions.sizing import broadcast_if_small
+from shelfwise.functions.numbering import number_rows
+from shelfwise.session import cut_lineage
 
 SEED = 11
 MODEL_SEED = 7
@@ -65,39 +67,25 @@ def string_columns(df: DataFrame) -> list[str]:
 
 def build_dictionaries(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``(column, value, code)``: per column, values in ascending binary order
-    numbered from 0.  Small: one row per distinct categorical value."""
+    numbered from 0."""
     pairs = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in cols])).alias("p")
     ).select("p.column", "p.value").filter(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("column").orderBy("value")
-    return pairs.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    numbered = cut_lineage(number_rows(pairs, ["column", "value"], "n"), "dictionaries")
+    first = numbered.groupBy("column").agg(F.min("n").alias("first"))
+    return numbered.join(first, "column").select("column", "value", (F.col("n") - F.col("first")).cast("int").alias("code"))
 
 
-def dictionary_encode(df: DataFrame, dictionaries: DataFrame, max_literal_entries: int = 100_000) -> DataFrame:
-    """Replace every dictionary column by its integer code; others unchanged.
-
-    Dictionaries are counted first.  When all of them together are small
-    (categorical columns have few values) they travel as literal maps inside
-    one projection; otherwise each column is joined with its dictionary,
-    broadcast when its own size allows.
-    """
-    sizes = {r["column"]: r["n"] for r in dictionaries.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
-    cols = list(sizes)
-    if sum(sizes.values()) <= max_literal_entries:
-        codes: dict[str, list] = {c: [] for c in cols}
-        for r in dictionaries.collect():
-            codes[r["column"]].extend([F.lit(r["value"]), F.lit(r["code"])])
-        return df.select(
-            *[
-                F.element_at(F.create_map(*codes[c]), F.col(c)).alias(c) if c in codes else F.col(c)
-                for c in df.columns
-            ]
-        )
+def dictionary_encode(df: DataFrame, dictionaries: DataFrame) -> DataFrame:
+    """Replace every dictionary column by its integer code; others unchanged."""
+    dictionaries = cut_lineage(dictionaries, "dictionaries")
+    coded = {r["column"] for r in dictionaries.select("column").distinct().collect()}
     out = df
-    for c in cols:
-        d = dictionaries.filter(F.col("column") == c).select(F.col("value").alias(c), F.col("code").alias(f"__{c}"))
-        out = out.join(broadcast_if_small(d, rows=sizes[c]), c, "left")
-    return out.select(*[F.col(f"__{c}").alias(c) if c in cols else F.col(c) for c in df.columns])
+    for c in df.columns:
+        if c in coded:
+            codes = dictionaries.filter(F.col("column") == c).select(F.col("value").alias(c), F.col("code").alias(f"__{c}"))
+            out = out.join(codes, c, "left")
+    return out.select(*[F.col(f"__{c}").alias(c) if c in coded else F.col(c) for c in df.columns])
 
 
 def decode(codes: DataFrame, dictionaries: DataFrame, column: str) -> DataFrame:
@@ -105,7 +93,7 @@ def decode(codes: DataFrame, dictionaries: DataFrame, column: str) -> DataFrame:
     d = dictionaries.filter(F.col("column") == column).select(
         F.col("code").alias(column), F.col("value").alias("__value")
     )
-    return codes.join(broadcast_if_small(d), column, "left").withColumn(column, F.coalesce("__value", F.lit(""))).drop("__value")
+    return codes.join(d, column, "left").withColumn(column, F.coalesce("__value", F.lit(""))).drop("__value")
 
 
 def to_labeled_points(df: DataFrame, label: str | None = None) -> DataFrame:
@@ -143,19 +131,25 @@ def label_index(train: DataFrame) -> DataFrame:
     return labels.withColumn("label_index", (F.row_number().over(Window.orderBy("label")) - 1).cast("double"))
 
 
+def with_vector(points: DataFrame) -> DataFrame:
+    """Add ``vec``: the ``features``, an array or already a vector, as a vector."""
+    is_array = isinstance(points.schema["features"].dataType, T.ArrayType)
+    return points.withColumn("vec", array_to_vector("features") if is_array else F.col("features"))
+
+
 def _indexed(df: DataFrame, labels: DataFrame) -> DataFrame:
-    return df.join(broadcast_if_small(labels), "label", "left").withColumn("vec", array_to_vector("features"))
+    return with_vector(df.join(labels, "label", "left"))
 
 
 def _map_back(pred: DataFrame, labels: DataFrame) -> DataFrame:
     back = labels.select(F.col("label_index").alias("prediction_index"), F.col("label").alias("prediction"))
-    return pred.join(broadcast_if_small(back), "prediction_index", "left")
+    return pred.join(back, "prediction_index", "left")
 
 
 def classify(model, labels: DataFrame, points: DataFrame) -> DataFrame:
     """Apply a fitted classifier to ``(label, features)`` and map predictions
     back to label values: ``(label, features, prediction)``."""
-    pred = model.transform(points.withColumn("vec", array_to_vector("features")))
+    pred = model.transform(with_vector(points))
     return _map_back(pred.select("label", "features", "prediction_index"), labels).select(
         "label", "features", "prediction"
     )
@@ -184,11 +178,11 @@ def fit_tree_regressor(train: DataFrame, max_depth: int = 5, max_bins: int = 32)
         maxDepth=max_depth, maxBins=max_bins, impurity="variance", featuresCol="vec", labelCol="label",
         predictionCol="prediction", seed=MODEL_SEED,
     )
-    return tree.fit(train.withColumn("vec", array_to_vector("features")))
+    return tree.fit(with_vector(train))
 
 
 def regress(model, points: DataFrame) -> DataFrame:
-    pred = model.transform(points.withColumn("vec", array_to_vector("features")))
+    pred = model.transform(with_vector(points))
     return pred.select("label", "features", "prediction")
 
 
@@ -202,8 +196,6 @@ def naive_bayes_sweep(train: DataFrame, test: DataFrame, steps: int = 100) -> Da
     once per Arrow batch with one matrix product, and each task emits only
     partial metric sums, which Spark adds up per (value, split).
     """
-    import numpy as np
-
     d = len(train.select("features").first()["features"])
     sums = train.groupBy("label").agg(
         F.count(F.lit(1)).alias("n_c"),
@@ -272,7 +264,7 @@ def naive_bayes_sweep(train: DataFrame, test: DataFrame, steps: int = 100) -> Da
 def fit_kmeans(points: DataFrame, k: int, max_iter: int = 20, seed: int = MODEL_SEED):
     """Fit k-means on ``features`` (array<double>)."""
     km = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="vec", predictionCol="cluster")
-    return km.fit(points.withColumn("vec", array_to_vector("features")))
+    return km.fit(with_vector(points))
 
 
 def centres_table(model, spark) -> DataFrame:
@@ -284,7 +276,7 @@ def centres_table(model, spark) -> DataFrame:
 def assign_clusters(model, points: DataFrame, key: str) -> DataFrame:
     """``(key, cluster, sq_distance)``: every point's nearest centre and its
     squared distance to it."""
-    assigned = model.transform(points.withColumn("vec", array_to_vector("features")))
+    assigned = model.transform(with_vector(points))
     centres = F.broadcast(centres_table(model, points.sparkSession))  # k rows
     joined = assigned.select(key, F.col("cluster").cast("int").alias("cluster"), "features").join(centres, "cluster")
     sq = F.aggregate(
@@ -306,7 +298,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.05) -> DataFram
     n = pairs.select("basket").distinct().count()
     min_count = min_support * n
     frequent = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("c")).filter(F.col("c") >= min_count).select("item")
-    kept = pairs.join(broadcast_if_small(frequent), "item")
+    kept = pairs.join(frequent, "item")
     lists = kept.groupBy("basket").agg(F.collect_list("item").alias("items"))
     n_lists = lists.count()
     if n_lists == 0:
@@ -318,37 +310,40 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.05) -> DataFram
     return sets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
 
 
-def fit_topics(tokens: DataFrame, k: int = 5, buckets: int = 1 << 20, max_iter: int = 20, seed: int = MODEL_SEED):
-    """Fit EM latent Dirichlet allocation on raw hashed term counts."""
+def fit_topics(
+    tokens: DataFrame, k: int = 5, buckets: int = 1 << 20, max_iter: int = 20, seed: int = MODEL_SEED, partitions: int = 32
+):
+    """Fit EM latent Dirichlet allocation on raw hashed term counts.
+
+    The fit depends on how documents are dealt out, so they always go to the
+    same ``partitions`` by their id, however many cores there are.
+    """
     tf = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=buckets)
-    counts = tf.transform(tokens).select("doc_id", "counts")
-    # EM iterates over a document-term graph built from the input partitions;
-    # a small corpus file may arrive as one partition, so spread it over every core.
-    cores = tokens.sparkSession.sparkContext.defaultParallelism
-    if counts.rdd.getNumPartitions() < cores:
-        counts = counts.repartition(cores)
+    counts = tf.transform(tokens).select("doc_id", "counts").repartition(partitions, "doc_id").sortWithinPartitions("doc_id")
     lda = LDA(k=k, maxIter=max_iter, optimizer="em", seed=seed, featuresCol="counts")
     return tf, lda.fit(counts)
 
 
 def top_topic_terms(tf: HashingTF, model, tokens: DataFrame, n: int = 5) -> DataFrame:
     """Per topic the ``n`` heaviest buckets (rank 1 heaviest, ties by bucket)
-    with the sorted distinct corpus tokens that hash to each bucket."""
-    topics = model.describeTopics(maxTermsPerTopic=max(n * 4, n))
-    entries = topics.select("topic", F.arrays_zip("termIndices", "termWeights").alias("z")).select(
-        "topic", F.explode("z").alias("e")
-    ).select(F.col("topic").cast("int").alias("topic"), F.col("e.termIndices").alias("bucket"), F.col("e.termWeights").alias("weight"))
-    w = Window.partitionBy("topic").orderBy(F.col("weight").desc(), F.col("bucket"))
-    top = entries.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
-    vocab = tokens.select(F.explode("tokens").alias("term")).distinct()
-    one_hot = tf.setInputCol("one").setOutputCol("v").transform(vocab.select("term", F.array("term").alias("one")))
-    hashed = one_hot.select("term", bucket_of(F.col("v")).alias("bucket"))
-    wanted = F.broadcast(top.select("bucket").distinct())  # at most k * n buckets
-    terms = hashed.join(wanted, "bucket").groupBy("bucket").agg(F.array_sort(F.collect_set("term")).alias("terms"))
-    return top.join(terms, "bucket", "left").select("topic", "rank", "bucket", "terms", "weight")
-
+    with the sorted distinct corpus tokens that hash to each bucket.
 
-@F.udf(T.IntegerType())
-def bucket_of(v):
-    """Index of the single non-zero entry of a one-term count vector."""
-    return int(v.indices[0]) if v is not None and len(v.indices) else None
+    The weights are one number per topic and bucket, a size set by parameters.
+    """
+    weights = model.topicsMatrix().toArray()
+    weights = weights / weights.sum(axis=0)
+    rows = []
+    for topic, column in enumerate(weights.T):
+        heaviest = np.lexsort((np.arange(len(column)), -column))[:n]
+        rows += [(topic, i + 1, int(bucket), float(column[bucket])) for i, bucket in enumerate(heaviest)]
+    top = tokens.sparkSession.createDataFrame(rows, "topic int, rank int, bucket int, weight double")
+
+    wanted = sorted({bucket for _, _, bucket, _ in rows})
+    vocabulary = tokens.select(F.explode("tokens").alias("term")).distinct().withColumn("one", F.array("term"))
+    hashed = tf.copy().setInputCol("one").setOutputCol("all").transform(vocabulary)
+    sliced = VectorSlicer(inputCol="all", outputCol="wanted", indices=wanted).transform(hashed)
+    place = F.array_position(vector_to_array("wanted"), F.lit(1.0)).cast("int")
+    found = sliced.select("term", place.alias("place")).filter(F.col("place") > 0)
+    bucket = F.element_at(F.array(*[F.lit(b) for b in wanted]), F.col("place"))
+    terms = found.groupBy(bucket.alias("bucket")).agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    return top.join(terms, "bucket", "left").select("topic", "rank", "bucket", "terms", "weight")

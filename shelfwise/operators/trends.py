@@ -5,13 +5,11 @@ A count-min sketch of width ``ceil(e / eps)`` and depth ``ceil(ln(1 / delta))``
 ``eps * W`` with probability ``1 - delta``.  Here the sketch is a grouped sum:
 each row adds its weight to one cell per sketch row, partial sums are merged
 per task and then across tasks, so sketches of any partitioning merge to the
-same cells.  Its size depends only on ``eps`` and ``delta``, never on the
-data, which is what makes broadcasting it safe.
+same cells.  Its size depends only on its parameters, never on the data.
 
-A second pass looks every row's key up in the sketch and keeps rows whose
-estimate reaches ``pct * W``; only those few rows are shuffled to list the
-distinct heavy keys.  A single sketch travels as a literal array in the
-probe expression; per-group sketches are joined on the group key.
+A key can only be heavy when all its cells are.  At most ``1 / pct`` cells of a
+sketch row are, so few rows are left after a first look at one cell, and only
+these look up the others.
 """
 
 from __future__ import annotations
@@ -22,11 +20,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.session import cut_lineage
+
 EPS = 0.01
 DELTA = 0.001
 PCT = 0.001
 SEED = 1
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
 def sketch_shape(eps: float = EPS, delta: float = DELTA) -> tuple[int, int]:
@@ -52,48 +51,24 @@ def heavy_hitters(
 ) -> DataFrame:
     """Keys whose sketch estimate reaches ``pct`` of their group's total weight.
 
-    Result: ``groups + (key, estimate)``; the estimate never undercounts.
-    Without ``groups`` the one sketch is read back as a literal array (its
-    size is fixed by ``eps`` and ``delta``), so probing needs no join at all;
-    with groups, the per-group sketches are joined on the group key.
+    Result: ``groups + (key, estimate)``; the estimate never undercounts.  The
+    sketch is at least so wide that its error stays below a tenth of the
+    threshold: with a larger one, noise alone would lift light keys over it.
     """
-    depth, width = sketch_shape(eps, delta)
+    depth, width = sketch_shape(min(eps, pct / 10), delta)
     weight = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
-    gkeys = list(groups)
-    rows = items.select(*gkeys, F.col(key).alias("_key"), weight.alias("_w")).filter(F.col("_key").isNotNull())
-    cells = (
-        rows.select(
-            *gkeys,
-            F.explode(F.array(*[cell_index(F.col("_key"), r, width, seed) for r in range(depth)])).alias("cell"),
-            "_w",
-        )
-        .groupBy(*gkeys, "cell")
-        .agg(F.sum("_w").alias("count"))
-    )
-    if not gkeys:
-        counts = [0] * (depth * width)
-        for r in cells.collect():
-            counts[r["cell"]] = r["count"]
-        total = sum(counts) // depth
-        sketch = F.array(*[F.lit(c).cast("bigint") for c in counts])
-        estimate = F.least(
-            *[F.element_at(sketch, (cell_index(F.col("_key"), r, width, seed) + 1).cast("int")) for r in range(depth)]
-        )
-        probed = rows.select("_key", estimate.alias("estimate"))
-        heavy = probed.filter(F.col("estimate") >= F.lit(pct * total)).distinct()
-        return heavy.withColumnRenamed("_key", key)
-
-    sketches = cells.groupBy(*gkeys).agg(
-        F.map_from_entries(F.collect_list(F.struct("cell", "count"))).alias("sketch")
-    )
-    totals = rows.groupBy(*gkeys).agg(F.sum("_w").alias("total"))
-    per_group = sketches.join(totals, gkeys)
-    n_groups = per_group.count()
-    if n_groups * depth * width * 16 <= BROADCAST_LIMIT_BYTES:
-        per_group = F.broadcast(per_group)
-    estimate = F.least(
-        *[F.coalesce(F.element_at("sketch", cell_index(F.col("_key"), r, width, seed)), F.lit(0)) for r in range(depth)]
-    )
-    probed = rows.join(per_group, gkeys).select(*gkeys, "_key", estimate.alias("estimate"), "total")
-    heavy = probed.filter(F.col("estimate") >= F.lit(pct) * F.col("total")).select(*gkeys, "_key", "estimate").distinct()
-    return heavy.withColumnRenamed("_key", key)
+    by = list(groups)
+    rows = items.select(*by, F.col(key).alias("_key"), weight.alias("_w")).filter(F.col("_key").isNotNull())
+    cells_of = lambda first: F.array(*[cell_index(F.col("_key"), r, width, seed) for r in range(first, depth)])
+    cells = rows.select(*by, F.explode(cells_of(0)).alias("cell"), "_w").groupBy(*by, "cell").agg(F.sum("_w").alias("count"))
+    cells = cut_lineage(cells, "sketch")
+    # Every weight is in the first sketch row once.
+    totals = cells.filter(F.col("cell") < width).groupBy(*by).agg(F.sum("count").alias("total"))
+    heavy = cells.join(totals, by) if by else cells.crossJoin(totals)  # one row of totals
+    heavy = heavy.filter(F.col("count") >= F.lit(pct) * F.col("total")).select(*by, "cell", "count")
+    keys = rows.withColumn("cell", cell_index(F.col("_key"), 0, width, seed)).join(heavy, [*by, "cell"])
+    keys = keys.select(*by, "_key", F.col("count").alias("first")).distinct()
+    others = keys.withColumn("cell", F.explode(cells_of(1))).join(heavy, [*by, "cell"])
+    found = others.groupBy(*by, "_key", "first").agg(F.count("*").alias("cells"), F.min("count").alias("least"))
+    found = found.filter(F.col("cells") == depth - 1)
+    return found.select(*by, F.col("_key").alias(key), F.least("first", "least").alias("estimate"))

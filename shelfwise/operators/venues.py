@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.sizing import broadcast_if_small
 
 # Names of the navigation action letters L to T, in letter order.
 ACTION_NAMES = {
@@ -36,7 +35,7 @@ def top_features_per_city(venues: DataFrame, feature_names: DataFrame, k: int =
     )
     w = Window.partitionBy("city").orderBy(F.col("occurrences").desc(), F.col("feature"))
     top = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    named = top.join(broadcast_if_small(feature_names), "feature", "left")
+    named = top.join(feature_names, "feature", "left")
     return named.select("city", "rank", "feature", "feature_name", "occurrences")
 
 
@@ -73,7 +72,7 @@ def name_venues(counts: DataFrame, venues: DataFrame, city: str = "cresthaven")
     without a venue in that city are dropped.
     """
     padded = counts.withColumn("venue_id", F.lpad("venue_code", 7, "0"))
-    return padded.join(broadcast_if_small(city_venues(venues, city)), "venue_id").select("venue_code", "venue_id", "name", "visits")
+    return padded.join(city_venues(venues, city), "venue_id").select("venue_code", "venue_id", "name", "visits")
 
 
 def visit_counts(steps: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ which the test suite checks instead.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from shelfwise.operators import features as feat
 from shelfwise.operators import models as mdl
 from shelfwise.operators.cooccurrence import select_actions
 from shelfwise.session import cut_lineage, fresh_dir
-from shelfwise.sources.tables import new_version_path, publish_version, read_table, write_report
+from shelfwise.sources.tables import new_version_path, publish_version, read_table, union_datasets, write_report
 from shelfwise.sources.textfiles import export_item_features_tsv
 
 log = logging.getLogger(__name__)
@@ -44,7 +45,7 @@ def dictionary_encode(spark: SparkSession, tables_dir: str, dictionary_path: str
     """Encode every categorical column; the per-column dictionaries are written
     (partitioned by column) for decoding later."""
     raw = students(spark, tables_dir)
-    dictionaries = cut_lineage(mdl.build_dictionaries(raw, mdl.string_columns(raw)))
+    dictionaries = mdl.build_dictionaries(raw, mdl.string_columns(raw))
     publish_version(dictionaries, dictionary_path or fresh_dir(spark, "dictionaries"), ["column"])
     return mdl.dictionary_encode(raw, dictionaries)
 
@@ -95,26 +96,28 @@ def tree_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mdl.regress(mdl.fit_tree_regressor(train), test)
 
 
-def student_model_comparison(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
-    """Accuracy, mean error and RMSE of three models on train and test, one
-    row per (model, split); the report is also written as a seven-column
-    headed CSV: the model, then the three metrics on train and on test."""
-    train, test = split_points(spark, tables_dir)
-    nb_labels, nb = mdl.fit_naive_bayes(train)
-    tc_labels, tc = mdl.fit_tree_classifier(train)
-    tr = mdl.fit_tree_regressor(train)
+def compare_models(
+    train: DataFrame, test: DataFrame, models: Sequence[str] = ("naive_bayes", "tree_classifier", "tree_regressor")
+) -> DataFrame:
+    """Fit each model on ``label, features`` of ``train`` and measure it on both
+    splits: ``(model, split, rows, accuracy, mean_error, rmse)``.  Features are
+    arrays or sparse vectors.  An empty split gives no rows."""
     parts = []
-    for split, points in (("train", train), ("test", test)):
-        for name, pred in (
-            ("naive_bayes", mdl.classify(nb, nb_labels, points)),
-            ("tree_classifier", mdl.classify(tc, tc_labels, points)),
-            ("tree_regressor", mdl.regress(tr, points)),
-        ):
-            parts.append(pred.withColumn("model", F.lit(name)).withColumn("split", F.lit(split)))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    report = mdl.prediction_metrics(union, by=["model", "split"]).select("model", "split", "accuracy", "mean_error", "rmse")
+    for name in models:
+        if name == "tree_regressor":
+            fitted = mdl.fit_tree_regressor(train)
+            predict = lambda points, fitted=fitted: mdl.regress(fitted, points)
+        else:
+            labels, fitted = (mdl.fit_naive_bayes if name == "naive_bayes" else mdl.fit_tree_classifier)(train)
+            predict = lambda points, labels=labels, fitted=fitted: mdl.classify(fitted, labels, points)
+        for split, points in (("train", train), ("test", test)):
+            parts.append(predict(points).select("label", "prediction", F.lit(name).alias("model"), F.lit(split).alias("split")))
+    return mdl.prediction_metrics(union_datasets(*parts), by=["model", "split"])
+
+
+def write_comparison(report: DataFrame, root: str) -> None:
+    """Write a model comparison as a headed CSV of seven columns: the model,
+    then the three metrics on train and on test."""
     wide = report.groupBy("model").agg(
         *[
             F.max(F.when(F.col("split") == split, F.col(m))).alias(f"{split}_{m}")
@@ -122,7 +125,30 @@ def student_model_comparison(spark: SparkSession, tables_dir: str, report_path:
             for m in ("accuracy", "mean_error", "rmse")
         ]
     )
-    wide.coalesce(1).write.option("header", True).csv(new_version_path(report_path or fresh_dir(spark, "model-comparison")))
+    wide.coalesce(1).write.option("header", True).csv(new_version_path(root))
+
+
+def student_model_comparison(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """Accuracy, mean error and RMSE of three models on the student table, one
+    row per (model, split); also written as CSV."""
+    report = cut_lineage(compare_models(*split_points(spark, tables_dir)).drop("rows"), "comparison")
+    write_comparison(report, report_path or fresh_dir(spark, "model-comparison"))
+    return report
+
+
+def compare_on_files(spark: SparkSession, paths: Sequence[str], num_features: int, report_path: str | None = None) -> DataFrame:
+    """Compare naive Bayes and a regression tree on the joined lines of LIBSVM
+    files, whose vectors stay sparse.  A line's text decides its split, so
+    repeated lines never stand on both sides."""
+    lines = mdl.split_dataset(spark.read.text(list(paths)).filter(F.trim("value") != ""))
+    root = fresh_dir(spark, "split-lines")
+    points = []
+    for split in ("train", "test"):
+        lines.filter(F.col("split") == split).select("value").write.text(f"{root}/{split}")
+        points.append(spark.read.format("libsvm").option("numFeatures", num_features).load(f"{root}/{split}"))
+    report = compare_models(*points, models=("naive_bayes", "tree_regressor")).withColumnRenamed("rows", "n_rows")
+    report = cut_lineage(report, "comparison")
+    write_comparison(report, report_path or fresh_dir(spark, "model-comparison"))
     return report
 
 

@@ -24,7 +24,7 @@ DEFAULT_CONF = {
 }
 
 
-LOCAL_DRIVER_MEMORY = "16g"
+LOCAL_DRIVER_MEMORY = "10g"  # leaves room for Python workers
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "shelfwise") -> SparkSession:
@@ -44,8 +44,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses the session's ``spark.checkpoint.dir``; only when it is unset (a local
-    run or a test) does it create a private temporary folder and register it.
+    Uses the session's ``spark.checkpoint.dir``.  Only a local session may leave
+    it unset and gets a temporary folder of its own; on a cluster the driver's
+    disk is out of the executors' reach, so that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -53,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         configured = tempfile.mkdtemp(prefix="shelfwise-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

@@ -4,9 +4,19 @@ from __future__ import annotations
 
 import time
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
 
+def file_system(path: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a path or URI, and the path within it, for tasks that
+    write files of their own."""
+    scheme, colon, rest = path.partition(":")
+    if colon and scheme == "file":
+        return pafs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return pafs.FileSystem.from_uri(path)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One raw input table, ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

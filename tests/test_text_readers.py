@@ -71,12 +71,19 @@ def test_labeled_table_quoted_digits_stay_text(spark, tmp_path):
     assert sorted(tuple(r) for r in df.collect()) == [("GP", "01", 17, 10), ("MS", "22", 18, 0)]
 
 
+def test_labeled_table_keeps_separators_inside_quotes(spark, tmp_path):
+    _write(tmp_path / "t.csv", 'note;n;"last"\n"x;y";1;"a"\n"";;";"\n"x;y";1;"a"\n')
+    df = tf.read_labeled_table(spark, str(tmp_path / "t.csv"))
+    assert dict(df.dtypes) == {"note": "string", "n": "int", "last": "string"}
+    assert sorted(map(tuple, df.collect()), key=str) == [("", None, ";"), ("x;y", 1, "a"), ("x;y", 1, "a")]
+
+
 def test_libsvm_files_of_different_width(spark, tmp_path):
     _write(tmp_path / "a.txt", "1 1:0.5 3:2\n-1 2:1\n")
     _write(tmp_path / "b.txt", "0 5:7\n")
     got = sorted(
         (r["label"], tuple(r["indices"]), tuple(r["values"]))
-        for r in tf.read_libsvm(spark, [str(tmp_path / "a.txt"), str(tmp_path / "b.txt")], 6).collect()
+        for r in tf.read_libsvm(spark, [str(tmp_path / "a.txt"), str(tmp_path / "b.txt")]).collect()
     )
     assert got == [(-1.0, (1,), (1.0,)), (0.0, (4,), (7.0,)), (1.0, (0, 2), (0.5, 2.0))]
 
