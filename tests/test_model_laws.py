@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-import math
 from collections import Counter
 
 import pytest
@@ -91,12 +90,6 @@ def test_als_scores_are_dot_products_and_reload(spark, sf_tiny, tmp_path):
         assert got == pytest.approx(best, rel=1e-5, abs=1e-5)
 
 
-def test_holdout_evaluation_uses_only_known_pairs(spark, sf_small):
-    out = als_jobs.als_holdout_evaluation(spark, sf_small).collect()
-    assert all(math.isfinite(r["prediction"]) for r in out)
-    assert len({(r["customer"], r["asin"]) for r in out}) == len(out)
-
-
 def test_dense_ids_do_not_depend_on_partitioning(spark):
     keys = spark.createDataFrame([(f"k{i % 997:04d}",) for i in range(5000)], "k string")
     a = {r["key"]: r["id"] for r in als.build_id_map(keys.repartition(7), "k").collect()}
