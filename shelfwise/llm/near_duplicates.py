@@ -10,8 +10,9 @@ a similarity of 0.8, a pair without a common key has a chance below 1e-9, and
 none where the sketches hold the whole sets.
 
 Groups of copies are never expanded into all pairs.  Equal sets become one
-class.  Each list first compares its members with its most typical one; after
-that only members that are not connected yet are compared with each other.
+class.  Each list first compares its members with its most typical one, then with
+a random one; after that only members that are not connected yet are compared
+with each other.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from shelfwise.sources.tables import read_table
 SIMILARITY_PERCENT = 80
 SHINGLE_WORDS = 5
 SKETCH = 32
-LEAST_ESTIMATE = 0.4  # more than five standard errors below 0.8
+LEAST_ESTIMATE = 0.44  # five standard errors below 0.8
 LONG_LIST = 200
 ENOUGH_KEYS = 20  # keys outside long lists that surely bring a document together with its likes
 BLOCK = 1000  # members of a list that meet in one join key
@@ -93,6 +94,12 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     return pairs.join(first, "a").join(second, "b").where(100 * common >= percent * either).select("a", "b")
 
 
+def with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each class's ``group``: its component, or itself while it has no links."""
+    found = groups.select(F.col("node").alias("class"), "component")
+    return members.join(found, "class", "left").withColumn("group", F.coalesce("component", "class")).drop("component")
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
 
@@ -123,21 +130,31 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
         F.sum(F.log("length")).alias("typical"), F.count_if(F.col("length") > LONG_LIST).alias("long_lists")
     )
     members = cut_lineage(listed.join(typical, "class"), "members")
-    centres = members.groupBy("key").agg(F.max_by("class", F.struct(F.round("typical", 6), -F.col("class"))).alias("centre"))
-    stars = members.join(centres, "key").where("class != centre")
-    stars = stars.select(F.least("class", "centre").alias("a"), F.greatest("class", "centre").alias("b")).distinct()
-    first, second = (
-        classes.select(F.col("class").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in "ab"
-    )
-    likely = similar_sizes(F.col("n_a"), F.col("n_b"), percent) & (estimate(F.col("sketch_a"), F.col("sketch_b")) >= LEAST_ESTIMATE)
-    stars = stars.join(first, "a").join(second, "b").where(likely).select("a", "b")
-    groups = cut_lineage(connected_components(confirmed(stars, docs, words, percent)), "groups")
+
+    # Compare each list's members with its most typical one, then those that are
+    # left with a member that differs from list to list.
+    links = classes.select(F.col("class").alias("a"), F.col("class").alias("b")).limit(0)
+    for centre in (F.struct(F.round("typical", 6), -F.col("class")), F.xxhash64("class", "key")):
+        groups = cut_lineage(connected_components(links), "groups")
+        grouped = with_groups(members, groups)
+        centres = grouped.groupBy("key").agg(F.max_by(F.struct("class", "group"), centre).alias("centre"))
+        stars = grouped.join(centres, "key").where(F.col("group") != F.col("centre.group"))
+        ends = (F.col("class"), F.col("centre.class"))
+        stars = stars.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+        first, second = (
+            classes.select(F.col("class").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in "ab"
+        )
+        likely = similar_sizes(F.col("n_a"), F.col("n_b"), percent) & (
+            estimate(F.col("sketch_a"), F.col("sketch_b")) >= LEAST_ESTIMATE
+        )
+        stars = stars.join(first, "a").join(second, "b").where(likely).select("a", "b")
+        links = confirmed(stars, docs, words, percent).union(groups.select("node", "component"))
+    groups = cut_lineage(connected_components(links), "groups")
 
     # What is not connected yet meets in lists that hold more than one group.  A
     # document with enough other keys need not meet others in long lists.
-    grouped = members.where((F.col("length") <= LONG_LIST) | (F.col("keys") - F.col("long_lists") < ENOUGH_KEYS))
-    grouped = grouped.join(groups, grouped["class"] == groups["node"], "left")
-    grouped = grouped.select("key", "class", F.coalesce("component", "class").alias("group"))
+    kept = members.where((F.col("length") <= LONG_LIST) | (F.col("keys") - F.col("long_lists") < ENOUGH_KEYS))
+    grouped = with_groups(kept, groups).select("key", "class", "group")
     mixed = grouped.groupBy("key").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
     mixed = mixed.where("low < high").select("key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
     sides = cut_lineage(grouped.join(mixed, "key").join(classes.select("class", "n", "sketch"), "class"), "open-lists")
