@@ -2,7 +2,7 @@
 
 A byte goes when any 50-byte string that covers it also starts in a document
 with a smaller id.  Every 50-byte string belongs to the bucket of its anchor, the
-eight-byte part with the smallest hash.  Neighbouring strings mostly share their
+six-byte part with the smallest hash.  Neighbouring strings mostly share their
 anchor and travel together as one stretch of text, so all copies of a string
 meet in one bucket although texts are cut up only a few times over.
 
@@ -14,7 +14,6 @@ merge, so there are never more than logarithmically many.
 
 from __future__ import annotations
 
-import zlib
 from functools import lru_cache
 
 import numpy as np
@@ -24,10 +23,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.shingles import mix
 from shelfwise.llm.texts import text_slices
+from shelfwise.session import cut_lineage
 from shelfwise.sources.tables import read_table
 
 LENGTH = 50
-ANCHOR = 8
+ANCHOR = 6
 BATCH_BYTES = 1 << 21
 BUCKETS_PER_PARTITION = 4
 BASE = 0x9E3779B97F4A7C15
@@ -118,6 +118,33 @@ def cut_stretches(hasher: Hasher, lengths: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[kept], strings[kept], anchors[starts[kept]]
 
 
+def pack(stretches: np.ndarray) -> bytes:
+    """Stretches in ascending order of documents, compressed column by column."""
+    columns = {name: stretches[name] for name in stretches.dtype.names}
+    columns["doc"] = np.diff(stretches["doc"], prepend=0)
+    return compress(b"".join(c.tobytes() for c in columns.values()))
+
+
+def unpack(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` stretches of :func:`pack`."""
+    stretches = np.empty(n, STRETCH)
+    raw, at = expand(data, n * stretches.itemsize), 0
+    for name in stretches.dtype.names:
+        kind = stretches.dtype[name]
+        stretches[name] = np.frombuffer(raw, kind, n, at)
+        at += n * kind.itemsize
+    stretches["doc"] = np.cumsum(stretches["doc"])
+    return stretches
+
+
+def compress(data: bytes) -> bytes:
+    return pa.Codec("zstd", compression_level=6).compress(data, asbytes=True)
+
+
+def expand(data: bytes, size: int) -> bytes:
+    return pa.decompress(data, size, "zstd", asbytes=True)
+
+
 def deal_stretches(docs: DataFrame, buckets: int) -> DataFrame:
     """Rows of packed stretches by bucket.
 
@@ -130,7 +157,7 @@ def deal_stretches(docs: DataFrame, buckets: int) -> DataFrame:
         seen = SuffixArrays()
         turn = 0
         for batch in batches:
-            ids, at = batch.column(0).to_numpy(), 0
+            ids, keys, at = batch.column(0).to_numpy(), batch.column(2).to_numpy(), 0
             for texts in text_slices(batch.column(1).to_pylist()):
                 parts = [text.encode() for text in texts]
                 data = np.frombuffer(b"".join(parts), np.uint8)
@@ -140,7 +167,7 @@ def deal_stretches(docs: DataFrame, buckets: int) -> DataFrame:
                 stretches = np.empty(len(starts), STRETCH)
                 of_text = np.searchsorted(np.cumsum(lengths), starts, "right")
                 stretches["doc"] = ids[at : at + len(texts)][of_text]
-                stretches["text_key"] = np.array([zlib.crc32(p) for p in parts], np.uint32)[of_text]
+                stretches["text_key"] = keys[at : at + len(texts)][of_text]
                 stretches["start"] = starts - (np.cumsum(lengths) - lengths)[of_text]
                 stretches["strings"] = strings
                 at += len(texts)
@@ -158,7 +185,7 @@ def deal_stretches(docs: DataFrame, buckets: int) -> DataFrame:
                 edges = np.flatnonzero(np.diff(of_bucket, prepend=-1, append=buckets))
                 for a, b in zip(edges[:-1], edges[1:]):
                     rows.append((of_bucket[a], stretches[a:b], text[ends[a - 1] if a else 0 : ends[b - 1]].tobytes()))
-                columns = zip(*((int(k), pa.compress(s.tobytes(), "zstd", True), pa.compress(t, "zstd", True), len(s), len(t)) for k, s, t in rows))
+                columns = zip(*((int(k), pack(s), compress(t), len(s), len(t)) for k, s, t in rows))
                 types = (pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64())
                 names = ["bucket", "stretches", "text", "n", "n_bytes"]
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=names)
@@ -168,14 +195,12 @@ def deal_stretches(docs: DataFrame, buckets: int) -> DataFrame:
 
 def match_bucket(rows: pa.Table) -> pa.Table:
     """The spans of one bucket's strings that a smaller document holds."""
-    unpack = lambda data, size: pa.decompress(data, size, "zstd", True)
-    width = np.dtype(STRETCH).itemsize
     spans, waiting, texts = [], [], []
     for packed, text, n, n_bytes in zip(*(rows.column(c).to_pylist() for c in ("stretches", "text", "n", "n_bytes"))):
-        stretches = np.frombuffer(unpack(packed, n * width), STRETCH)
+        stretches = unpack(packed, n)
         if n_bytes:
             waiting.append(stretches)
-            texts.append(np.frombuffer(unpack(text, n_bytes), np.uint8))
+            texts.append(np.frombuffer(expand(text, n_bytes), np.uint8))
         else:
             spans.append((stretches, stretches["start"], stretches["start"] + stretches["strings"]))
     if waiting:
@@ -222,6 +247,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select(
         F.coalesce(docs["doc_id"].cast("long"), F.lit(no_id)).alias("doc"), F.coalesce("text", F.lit("")).alias("text")
     )
+    # Rows that share an id are told apart by a checksum; few or none do.
+    shared = cut_lineage(docs.groupBy("doc").count().where("count > 1").select("doc", F.lit(True).alias("shared")), "shared-ids")
+    text_key = F.when(F.col("shared"), F.crc32("text")).otherwise(0).cast("long").alias("text_key")
+    docs = docs.join(shared, "doc", "left").select("doc", "text", text_key)
     buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Tasks decide on repeats among their own rows, so these go in order.
     dealt = deal_stretches(docs.sortWithinPartitions("doc"), buckets)
@@ -246,7 +275,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             columns = [pa.array(c, t) for c, t in zip(zip(*out), types)]
             yield pa.record_batch([batch.column(0), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = docs.withColumn("text_key", F.crc32("text")).join(spans, ["doc", "text_key"], "left")
+    joined = docs.join(spans, ["doc", "text_key"], "left")
     rows = joined.select(F.when(F.col("doc") != no_id, F.col("doc")).alias("doc_id"), "text", "spans")
     return rows.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
