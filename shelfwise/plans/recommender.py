@@ -437,7 +437,6 @@ WHERE entity_id <> '' AND (
            AND len(list_filter(flatten(map_values(m)), lambda x: x IS NULL)) = 0
         FROM (SELECT try_cast(try_cast(properties AS JSON) AS MAP(VARCHAR, VARCHAR[])) AS m)), false))
 )"""
-STREAM_INGEST_ACTION_EVENTS_SQL = INGEST_ACTION_EVENTS_SQL
 SELECT_ACTIONS_SQL = f"WITH {ACTIONS_CTE} SELECT event_id, action, \"user\", target, ts FROM actions"
 USER_UNIVERSE_SQL = f'WITH {ACTIONS_CTE} SELECT DISTINCT "user" FROM actions'
 CAP_INTERACTIONS_SQL = f'WITH {ACTIONS_CTE},{CAPPED_CTE} SELECT action, "user", target FROM capped'
