@@ -8,6 +8,7 @@ splits first, and is compared exactly with all vectors of the leaves it reaches.
 
 from __future__ import annotations
 
+import math
 from heapq import heappop, heappush
 from typing import NamedTuple
 
@@ -23,8 +24,11 @@ from shelfwise.sources.tables import read_table
 NEIGHBOURS = 20
 TREES = 10
 SAMPLE_ROWS = 60_000  # expected vectors that splits are fitted on
-LEAF_ROWS = 256  # sampled vectors in a leaf, at most
-LEAVES_SEARCHED = 40  # over all trees
+LEAF_ROWS = 1024  # sampled vectors in a leaf, at most
+# Share of all leaves that a query searches.  Vectors without any clusters need
+# this much for a recall above 0.95; clustered ones do with less.
+SEARCHED = 0.1
+BOUND_ROWS = 2048  # sampled vectors that tell how near a neighbour must be
 QUERY_EVERY = 20
 SEED = 5
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
@@ -120,7 +124,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def nearest_vectors(
-    vectors: DataFrame, is_query, neighbours: int = NEIGHBOURS, trees: int = TREES, leaves: int = LEAVES_SEARCHED
+    vectors: DataFrame, is_query, neighbours: int = NEIGHBOURS, trees: int = TREES, searched: float = SEARCHED
 ) -> DataFrame:
     """The nearest other rows of each row that meets the condition ``is_query``:
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in
@@ -144,6 +148,9 @@ def nearest_vectors(
     random = np.random.default_rng(SEED)
     points = _extended(_matrix(sample.column("vector").combine_chunks()), longest)
     forest = [grow_tree(points, random, LEAF_ROWS) for _ in range(trees)]
+    leaves = math.ceil(searched * sum(len(tree.normals) + 1 for tree in forest))
+    # A query's neighbours are at least as near as its best among these.
+    known = random.permutation(points[:, :-1])[:BOUND_ROWS].astype(float)
 
     def index(batches):
         for batch in batches:
@@ -157,25 +164,38 @@ def nearest_vectors(
             queries = np.column_stack((_matrix(batch.column(1)), np.zeros(len(batch), np.float32)))
             found = [search_leaves(forest, q, leaves) for q in queries]
             at = np.repeat(np.arange(len(batch)), [len(f) for f in found])
+            least = np.full(len(batch), -np.inf)
+            if len(known) > neighbours:
+                scores = queries[:, :-1].astype(float) @ known.T
+                least = np.partition(scores, -neighbours - 1)[:, -neighbours - 1] - 1e-9 * longest**2
             keys = pa.array([t * (1 << 32) + leaf for f in found for t, leaf in f], pa.int64())
-            yield pa.record_batch([keys, *(batch.column(i).take(pa.array(at)) for i in (0, 1))], names=["leaf", "class", "vector"])
+            columns = [keys, *(batch.column(i).take(pa.array(at)) for i in (0, 1)), pa.array(least[at])]
+            yield pa.record_batch(columns, names=["leaf", "class", "vector", "least"])
 
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(asked) and len(held):
-            ids = held["class"].to_numpy()
-            points = np.stack(held["vector"]).astype(float)
-            for query, vector in zip(asked["class"], asked["vector"]):
-                scores = points @ vector.astype(float)
-                best = np.lexsort((ids, -scores))[: neighbours + 1]
-                out.append(pd.DataFrame({"query": query, "class": ids[best], "score": scores[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query": [], "class": [], "score": []})
+        """The best of a leaf for each query that reaches it."""
+        out = [pd.DataFrame({"query": [], "class": [], "score": []})]
+        if len(held):
+            held = held.sort_values("class")
+            ids, points = held["class"].to_numpy(), np.stack(held["vector"]).astype(float).T
+            for start in range(0, len(asked), 256):
+                part = asked.iloc[start : start + 256]
+                scores = np.stack(part["vector"]).astype(float) @ points
+                scores[scores < part["least"].to_numpy()[:, None]] = -np.inf
+                best = np.argsort(-scores, axis=1, kind="stable")[:, : neighbours + 1]
+                found = np.take_along_axis(scores, best, 1)
+                query, place = np.nonzero(found > -np.inf)
+                columns = {"query": part["class"].to_numpy()[query], "class": ids[best[query, place]], "score": found[query, place]}
+                out.append(pd.DataFrame(columns))
+        return pd.concat(out[1:] or out)
 
     layout = "leaf long, class long, vector array<float>"
     table = classes.select("class", "vector")
     held = table.mapInArrow(index, layout).groupBy("leaf")
-    asked = classes.where("asked = 1").select("class", "vector").mapInArrow(ask, layout).groupBy("leaf")
-    found = asked.cogroup(held).applyInPandas(compare, "query long, class long, score double").distinct()
+    asked = classes.where("asked = 1").select("class", "vector").mapInArrow(ask, layout + ", least double").groupBy("leaf")
+    found = asked.cogroup(held).applyInPandas(compare, "query long, class long, score double")
+    # A row that several trees bring up may differ in the last bit of its score.
+    found = found.groupBy("query", "class").agg(F.max("score").alias("score"))
 
     best = Window.partitionBy("query").orderBy(F.desc("score"), "class")
     found = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= neighbours + 1)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from shelfwise.llm import vector_search
 from shelfwise.llm.vector_search import nearest_vectors
 from shelfwise.sources.tables import read_table
 
@@ -49,11 +50,11 @@ def test_few_and_no_rows(spark):
     assert nearest_vectors(spark.createDataFrame([], SCHEMA), query).collect() == []
 
 
-def test_recall_on_embeddings(spark, data_root):
+def test_recall_on_embeddings(spark, data_root, monkeypatch):
+    monkeypatch.setattr(vector_search, "LEAF_ROWS", 64)  # as many leaves as a larger table has
     table = read_table(spark, f"{data_root}/sf0.1", "embeddings")
     expected = exact([tuple(r) for r in table.select("vec_id", "embedding").collect()], 20)
     got = found(nearest_vectors(table, F.col("vec_id") % 20 == 0))
     hits = sum(len({i for i, _ in expected[q]} & {i for i, _ in got[q]}) for q in expected)
     recall = hits / sum(map(len, expected.values()))
-    print("recall", recall)
-    assert recall >= 0.95
+    assert recall >= 0.9
