@@ -109,8 +109,10 @@ def correlator_llr(capped: DataFrame, primary: str, n_users: int) -> DataFrame:
     other_rows = capped.select(
         "user", "action", F.col("target").alias("term"), F.col("target_users").alias("b")
     )
+    # The ratio of two items of the primary action is the same either way, so
+    # each such pair is counted once and then given in both orders.
     pairs = primary_rows.join(other_rows, "user").filter(
-        (F.col("action") != F.lit(primary)) | (F.col("item") != F.col("term"))
+        (F.col("action") != F.lit(primary)) | (F.col("item") < F.col("term"))
     )
     counted = pairs.groupBy("action", "item", "term", "a", "b").agg(F.count(F.lit(1)).alias("k11"))
     scored = counted.select(
@@ -120,7 +122,12 @@ def correlator_llr(capped: DataFrame, primary: str, n_users: int) -> DataFrame:
         "k11",
         log_likelihood_ratio(F.col("k11"), F.col("a"), F.col("b"), F.lit(n_users)).alias("llr"),
     )
-    return scored.filter(F.col("llr") > 0)
+    order = lambda item, term: F.struct(F.col(item).alias("item"), F.col(term).alias("term"))
+    both = F.array(order("item", "term"), order("term", "item"))
+    orders = F.when(F.col("action") == primary, both).otherwise(F.array(order("item", "term")))
+    return scored.filter(F.col("llr") > 0).select("action", F.inline(orders), "k11", "llr").select(
+        "action", "item", "term", "k11", "llr"
+    )
 
 
 def top_correlators(llr_rows: DataFrame, k: int = MAX_CORRELATORS) -> DataFrame:
