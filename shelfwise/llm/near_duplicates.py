@@ -31,8 +31,9 @@ from shelfwise.sources.tables import read_table
 
 SIMILARITY_PERCENT = 80
 SHINGLE_WORDS = 5
-SKETCH = 32
-LEAST_ESTIMATE = 0.44  # five standard errors below 0.8
+LISTED = 32  # hashes of a sketch that make list keys
+SKETCH = 96  # hashes that estimate similarities
+LEAST_ESTIMATE = 0.595  # five standard errors below 0.8
 LONG_LIST = 200
 ENOUGH_KEYS = 20  # keys outside long lists that surely bring a document together with its likes
 BLOCK = 1000  # members of a list that meet in one join key
@@ -50,11 +51,11 @@ def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
                 for shingles in shingle_sets(texts, words):
                     sizes.append(len(shingles))
                     keys.append(hashlib.blake2b(shingles, digest_size=16).digest())
-                    lowest.append(shingles[:SKETCH])
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys), pa.array(lowest, pa.list_(pa.int64()))]
+                    lowest.append((shingles[:SKETCH] >> 32).astype("int32"))  # keeps the order
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys), pa.array(lowest, pa.list_(pa.int32()))]
             yield pa.record_batch(columns, names=["doc", "n", "set_key", "sketch"])
 
-    return docs.mapInArrow(sketch, "doc long, n long, set_key binary, sketch array<long>")
+    return docs.mapInArrow(sketch, "doc long, n long, set_key binary, sketch array<int>")
 
 
 def full_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -118,10 +119,9 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     classes = cut_lineage(classes, "set-classes")
 
     # Lists with two members or more, and how long each is.
-    neighbours = F.transform(
-        F.sequence(F.lit(0), F.size("sketch") - 2), lambda i: F.xxhash64(F.get("sketch", i), F.get("sketch", i + 1))
-    )
-    postings = classes.where("n > 1").select("class", (F.size("sketch") - 1).alias("keys"), F.explode(neighbours).alias("key"))
+    keys = F.least(F.size("sketch"), F.lit(LISTED)) - 1
+    neighbours = F.transform(F.sequence(F.lit(1), keys), lambda i: F.xxhash64(F.get("sketch", i - 1), F.get("sketch", i)))
+    postings = classes.where("n > 1").select("class", keys.alias("keys"), F.explode(neighbours).alias("key"))
     lengths = postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
     listed = cut_lineage(postings.join(lengths, "key"), "lists")
 
