@@ -133,25 +133,22 @@ def mix_sources(
     # The documents to take once more come from the first cells of their length.
     before = Window.partitionBy("source", "size").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     same_length = cells["source"].eqNullSafe(fitted["source"]) & (cells["size"] == fitted["size"])
+    # One key for the join and the ranking, so that rows move only once.  Null
+    # sources are equal within a struct.
+    cell_key = lambda source, size, cell: F.struct(source.alias("source"), size.alias("size"), cell.alias("cell"))
     quotas = (
         cells.withColumn("earlier", F.coalesce(F.sum("n").over(before), F.lit(0)))
         .join(fitted, same_length)
         .select(
-            cells["source"].alias("of_source"),
-            cells["size"].alias("of_size"),
-            cells["cell"].alias("of_cell"),
-            F.struct("source_size", "target", "repeats", (F.col("once_more") - F.col("earlier")).alias("quota")).alias("fit"),
+            cell_key(cells["source"], cells["size"], cells["cell"]).alias("_cell"),
+            F.struct("source_size", "target", "repeats", (F.col("once_more") - F.col("earlier")).alias("quota")).alias("_fit"),
         )
     )
-    order = Window.partitionBy("source", "size", "of_cell").orderBy(spread, "doc_id")
-    in_cell = (
-        sized["source"].eqNullSafe(F.col("of_source"))
-        & (sized["size"] == F.col("of_size"))
-        & (F.pmod(spread, F.lit(CELLS)) == F.col("of_cell"))
-    )
-    copies = F.col("fit.repeats") + (F.row_number().over(order) <= F.col("fit.quota")).cast("long")
-    return sized.join(quotas, in_cell).select(
-        *[sized[c] for c in sized.columns], "fit.source_size", "fit.target", copies.alias("copies")
+    own_cell = cell_key(sized["source"], sized["size"], F.pmod(spread, F.lit(CELLS)))
+    order = Window.partitionBy("_cell").orderBy(spread, "doc_id")
+    copies = F.col("_fit.repeats") + (F.row_number().over(order) <= F.col("_fit.quota")).cast("long")
+    return sized.withColumn("_cell", own_cell).join(quotas, "_cell").select(
+        *sized.columns, "_fit.source_size", "_fit.target", copies.alias("copies")
     )
 
 
