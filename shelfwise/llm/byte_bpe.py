@@ -98,14 +98,15 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 @lru_cache(maxsize=4)
-def load_ranks(path: str) -> tuple[dict[bytes, int], list[bytes], dict[str, bytes]]:
-    """Ranks by token, tokens by rank, and this process's memo of encoded pieces."""
+def load_ranks(path: str) -> tuple[dict[bytes, int], list[bytes], dict[str, bytes], dict[str, bytes]]:
+    """Ranks by token, tokens by rank, and this process's memos of encoded pieces
+    and words."""
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     tokens = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    return ranks, tokens, {}
+    return ranks, tokens, {}, {}
 
 
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -117,12 +118,15 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     """
 
     def encode(batches):
-        ranks, _, memo = load_ranks(rank_file)
+        ranks, _, memo, word_memo = load_ranks(rank_file)
+
+        def encode_words(new):
+            return [np.array(merge_bytes(word.encode(), ranks), "<u4").tobytes() for word in new]
 
         def encode_pieces(new):
-            for piece in new:
-                ids = [i for word in split_byte_level(piece) for i in merge_bytes(word.encode(), ranks)]
-                yield np.array(ids, "<u4").tobytes()
+            words = [split_byte_level(piece) for piece in new]
+            ids = learn(word_memo, words, encode_words)
+            return [b"".join([ids[w] for w in found]) for found in words]
 
         for batch in batches:
             out = []
