@@ -26,7 +26,7 @@ NUMBERS = {
     "ssn": rf"{OPENS}(?<!\d-)\d{{3}}-\d{{2}}-\d{{4}}(?!-\d){CLOSES}",
     "date": rf"{OPENS}(?<!\d[-./])(?:\d{{4}}-\d{{2}}-\d{{2}}|\d{{2}}\.\d{{2}}\.\d{{4}}|\d{{2}}/\d{{2}}/\d{{4}})(?![-./]\d){CLOSES}",
     "address": rf"{OPENS}(?<!\d\.)\d{{1,3}}\.\d{{1,3}}\.\d{{1,3}}\.\d{{1,3}}(?!\.\d){CLOSES}",
-    "phone": rf"{OPENS}(?:(?:\+1[ .-]?)?(?:\([2-9]\d{{2}}\) ?|[2-9]\d{{2}}[.-])\d{{3}}[.-]\d{{4}}|\+[2-9]\d{{1,2}}(?:[ .-]?\d{{2,4}}){{2,4}}){CLOSES}",
+    "phone": rf"{OPENS}(?:\+[1-9](?:(?:[ .-]?\(|\)[ .-]?|[ .-])?\d){{6,14}}|(?:\(\d{{3}}\)[ .-]?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}){CLOSES}",
 }
 MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 SECRET = r"(?<=(?:token|secret|password|api_key)\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9_+/-]{16,}+"
@@ -152,7 +152,7 @@ def pseudonym(found: Column, key: str) -> Column:
     or date but is not a valid one stays as it is."""
     digits = F.regexp_replace(found, r"\D", "")
     # A phone keeps its country code and the digit after it.
-    kept = F.when(found.startswith("+1"), 2).when(found.startswith("+"), 3).otherwise(1)
+    kept = F.when(found.rlike(r"^\+[17]"), 2).when(found.startswith("+"), 3).otherwise(1)
     phone = F.concat(F.left(digits, kept), _permute_digits(key, "phone", _part(digits, kept + 1, F.length(digits) - kept)))
     digest = F.sha2(F.concat_ws("|", F.lit(key), found), 256)
     is_a = lambda kind: found.rlike(f"^(?:{NUMBERS[kind]})$")

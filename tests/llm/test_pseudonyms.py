@@ -11,7 +11,8 @@ from shelfwise.llm.pseudonyms import permute, pseudonymize
 
 VALUES = {
     "card": ["4785380592391139", "4111 1111 1111 1111", "5500-0000-0000-0004"],
-    "phone": ["+1 (521) 555-6210", "(279) 555-0216", "+49 30 1234 5678"],
+    "phone": ["+1 (521) 555-6210", "(279) 555-0216", "+49 30 1234 5678", "+1 (017) 555-7713", "+12125550134",
+              "+1 212 555 0134", "+7 495 123-45-67", "+33 1 42 68 53 00", "212 555 0134", "+44 (0)20 7946 0958"],
     "ssn": ["219-09-9999"],
     "date": ["1984-02-29", "31.12.1999", "12/31/1999"],
     "address": ["8.196.197.208", "255.255.255.255"],
