@@ -29,7 +29,7 @@ NUMBERS = {
     "phone": rf"{OPENS}(?:\+[1-9](?:(?:[ .-]?\(|\)[ .-]?|[ .-])?\d){{6,14}}|(?:\(\d{{3}}\)[ .-]?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}){CLOSES}",
 }
 MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
-SECRET = r"(?<=(?:token|secret|password|api_key)\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9_+/-]{16,}+"
+SECRET = r"(?<=(?i:token|secret|password|api_key)\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9_+/-]{16,}+"
 ANY = "|".join([MAIL, SECRET, *NUMBERS.values()])
 
 # Days from 1900-01-01 to 2100-01-01, and two factors of their number.

@@ -75,3 +75,9 @@ def test_odd_rows_stay_whole(spark):
     assert sorted(map(str, pseudonymize(docs).collect())) == sorted(map(str, docs.collect()))
     assert pseudonymize(docs).columns == docs.columns
     assert pseudonymize(no_documents(spark)).collect() == []
+
+
+def test_secrets_under_names_in_any_case(spark):
+    secret = "9233A8EC00F14B7D9233A8EC00F14B7D"
+    for text in replaced(spark, [f'{name} = "{secret}"' for name in ("TOKEN", "Password", "api_key")]):
+        assert re.fullmatch(r'\w+ = "[0-9a-f]{32}"', text)
