@@ -24,7 +24,7 @@ OPENS, CLOSES = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 NUMBERS = {
     "card": rf"{OPENS}(?:[2-6]\d{{12,18}}|[2-6]\d{{3}} \d{{4}} \d{{4}} \d{{4}}|[2-6]\d{{3}}-\d{{4}}-\d{{4}}-\d{{4}}){CLOSES}",
     "ssn": rf"{OPENS}(?<!\d-)\d{{3}}-\d{{2}}-\d{{4}}(?!-\d){CLOSES}",
-    "date": rf"{OPENS}(?<!\d[-./])(?:\d{{4}}-\d{{2}}-\d{{2}}|\d{{2}}\.\d{{2}}\.\d{{4}}|\d{{2}}/\d{{2}}/\d{{4}})(?![-./]\d){CLOSES}",
+    "date": rf"{OPENS}(?<!\d[-./])(?:\d{{4}}-\d{{2}}-\d{{2}}|\d{{2}}\.\d{{2}}\.\d{{4}}|\d{{2}}/\d{{2}}/\d{{4}})(?![-./]\d)(?:{CLOSES}|(?=T\d{{2}}))",
     "address": rf"{OPENS}(?<!\d\.)\d{{1,3}}\.\d{{1,3}}\.\d{{1,3}}\.\d{{1,3}}(?!\.\d){CLOSES}",
     "phone": rf"{OPENS}(?:\+[1-9](?:(?:[ .-]?\(|\)[ .-]?|[ .-])?\d){{6,14}}|(?:\(\d{{3}}\)[ .-]?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}){CLOSES}",
 }
@@ -34,6 +34,7 @@ ANY = "|".join([MAIL, SECRET, *NUMBERS.values()])
 
 # Days from 1900-01-01 to 2100-01-01, and two factors of their number.
 FIRST_DAY, DAYS_LEFT, DAYS_RIGHT = "1900-01-01", 150, 487
+LATE_LEFT, LATE_RIGHT = 150, 295  # the same for days after the 12th of a month
 
 
 def _keyed(key: str, kind: str, *values: Column) -> Column:
@@ -116,6 +117,26 @@ def _ssn(key: str, digits: Column) -> Column:
     return F.when(valid, _bound(moved, written))
 
 
+def _late_date(key: str, digits: Column) -> Column:
+    """Another day after the 12th of a month, for dates that only make sense with
+    the day first.  Such days are numbered without the others."""
+    first = F.lit(FIRST_DAY).cast("date")
+    start = lambda month: F.add_months(first, month.cast("int"))
+    before = lambda month: F.datediff(start(month), first) - 12 * month  # such days before a month
+    date = F.try_to_timestamp(digits, F.lit("ddMMyyyy")).cast("date")
+    month = (F.year(date) - 1900) * 12 + F.month(date) - 1
+    number = before(month) + F.dayofmonth(date) - 13
+    moved = permute(key, "late date", F.floor(number / LATE_RIGHT), F.lit(LATE_LEFT), number % LATE_RIGHT, F.lit(LATE_RIGHT))
+
+    def written(at: Column) -> Column:
+        guess = F.floor(at * 2400 / (LATE_LEFT * LATE_RIGHT)).cast("int")  # off by one month at most
+        month = guess + F.when(at >= before(guess + 1), 1).when(at < before(guess), -1).otherwise(0)
+        return _bound(month, lambda m: F.date_format(F.date_add(start(m), (at - before(m) + 12).cast("int")), "ddMMyyyy"))
+
+    new = _bound(_bound(moved, lambda s: s["a"] * LATE_RIGHT + s["b"]), written)
+    return F.when((F.dayofmonth(date) > 12) & number.between(0, LATE_LEFT * LATE_RIGHT - 1), new)
+
+
 def _date(key: str, found: Column, digits: Column) -> Column:
     """Another day of two centuries, written in the same order."""
     orders = {"-": "yyyyMMdd", ".": "ddMMyyyy", "/": "MMddyyyy"}
@@ -126,7 +147,7 @@ def _date(key: str, found: Column, digits: Column) -> Column:
         new_day = _bound(moved, lambda s: F.date_add(F.lit(FIRST_DAY).cast("date"), (s["a"] * DAYS_RIGHT + s["b"]).cast("int")))
         known = F.contains(found, F.lit(sign)) & day.between(0, DAYS_LEFT * DAYS_RIGHT - 1)
         result = F.when(known, F.date_format(new_day, order)).otherwise(result)
-    return result
+    return F.coalesce(result, F.when(F.contains(found, F.lit("/")), _late_date(key, digits)))
 
 
 def _address(key: str, found: Column) -> Column:

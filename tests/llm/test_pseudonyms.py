@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import re
 
 from odd_rows import no_documents, odd_documents
@@ -14,7 +15,7 @@ VALUES = {
     "phone": ["+1 (521) 555-6210", "(279) 555-0216", "+49 30 1234 5678", "+1 (017) 555-7713", "+12125550134",
               "+1 212 555 0134", "+7 495 123-45-67", "+33 1 42 68 53 00", "212 555 0134", "+44 (0)20 7946 0958"],
     "ssn": ["219-09-9999"],
-    "date": ["1984-02-29", "31.12.1999", "12/31/1999"],
+    "date": ["1984-02-29", "31.12.1999", "12/31/1999", "25/12/2020"],
     "address": ["8.196.197.208", "255.255.255.255"],
 }
 KEPT = [
@@ -81,3 +82,16 @@ def test_secrets_under_names_in_any_case(spark):
     secret = "9233A8EC00F14B7D9233A8EC00F14B7D"
     for text in replaced(spark, [f'{name} = "{secret}"' for name in ("TOKEN", "Password", "api_key")]):
         assert re.fullmatch(r'\w+ = "[0-9a-f]{32}"', text)
+
+
+def test_days_first_stay_apart_from_months_first(spark):
+    days = [f"{d}/{m:02}/{y}" for y in (1900, 2000, 2099) for m in range(1, 13) for d in range(13, 29)]
+    new = replaced(spark, days)
+    assert len(set(new)) == len(days) and new != days
+    for day, month, year in (map(int, n.split("/")) for n in new):
+        assert datetime.date(year, month, day) and day > 12 and 1900 <= year <= 2100
+
+
+def test_dates_of_timestamps(spark):
+    (new,) = replaced(spark, ["at 2021-03-04T12:00:00Z"])
+    assert re.fullmatch(r"at \d{4}-\d\d-\d\dT12:00:00Z", new) and "2021-03-04" not in new
