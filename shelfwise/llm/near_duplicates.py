@@ -12,7 +12,8 @@ none where the sketches hold the whole sets.
 Groups of copies are never expanded into all pairs.  Equal sets become one
 class.  Each list first compares its members with its most typical one, then with
 a random one; after that only members that are not connected yet are compared
-with each other.
+with each other.  Members of long lists, which a common template fills, meet by
+their rarest hashes instead: a likely pair always has one of those in common.
 """
 
 from __future__ import annotations
@@ -33,9 +34,8 @@ SIMILARITY_PERCENT = 80
 SHINGLE_WORDS = 5
 LISTED = 32  # hashes of a sketch that make list keys
 SKETCH = 96  # hashes that estimate similarities
-LEAST_ESTIMATE = 0.595  # five standard errors below 0.8
+ERRORS = 5  # standard errors that an estimate may lie below the truth
 LONG_LIST = 200
-ENOUGH_KEYS = 20  # keys outside long lists that surely bring a document together with its likes
 BLOCK = 1000  # members of a list that meet in one join key
 NO_ID = -(1 << 63)  # stands for a null id
 
@@ -78,6 +78,22 @@ def estimate(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(F.array_intersect(a, b), union)) / F.size(union)
 
 
+def least_estimate(union: Column, percent: int) -> Column:
+    """The least estimate of a pair that is similar enough, whose union has at
+    most this size.  Sketches that hold more of it err less; one hash is slack."""
+    share = percent / 100
+    missing = F.greatest(1 - SKETCH / union, F.lit(0.0))
+    return share - ERRORS * F.sqrt(missing * (share * (1 - share) / SKETCH)) - 1 / SKETCH
+
+
+def likely(n: tuple[Column, Column], sketches: tuple[Column, Column], percent: int) -> Column:
+    """Whether two sets of these sizes and sketches may be similar enough."""
+    least = least_estimate((n[0] + n[1]) / (1 + percent / 100), percent)
+    # Quicker than the estimate, and never below it.
+    bound = F.size(F.array_intersect(*sketches)) / F.greatest(*map(F.size, sketches))
+    return similar_sizes(*n, percent) & (bound >= least) & (estimate(*sketches) >= least)
+
+
 def similar_sizes(a: Column, b: Column, percent: int) -> Column:
     """Whether sets of these sizes can be similar enough at all."""
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
@@ -101,6 +117,61 @@ def with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
     return members.join(found, "class", "left").withColumn("group", F.coalesce("component", "class")).drop("component")
 
 
+def rarest_hashes(classes: DataFrame, percent: int) -> DataFrame:
+    """Lists ``key, class`` in which all likely pairs of ``class, n, sketch``
+    meet, with the keys ``before`` each one in its class.
+
+    A likely pair has at least the share :func:`least_estimate` of either sketch
+    in common.  With all hashes in one order, rare ones first, its first common
+    hash therefore has no more than the remaining share of a sketch before it.
+    """
+    size = F.size("sketch")
+    common = F.ceil(size * least_estimate(F.col("n") / (percent / 100), percent) - 1e-9).cast("int")
+    hashes = classes.select("class", size.alias("size"), (size - common + 1).alias("first"), F.explode("sketch").alias("key"))
+    shared = hashes.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
+    ordered = F.array_sort(F.collect_list(F.struct("length", "key")))
+    own = hashes.join(shared, "key").groupBy("class", "size", "first").agg(ordered["key"].alias("keys"))
+    # Hashes that no other sketch has come before all these.
+    left = F.greatest(F.col("first") - (F.col("size") - F.size("keys")), F.lit(0))
+    at = own.select("class", "keys", F.posexplode(F.slice("keys", F.lit(1), left)).alias("at", "key"))
+    return at.select(F.col("key").cast("long").alias("key"), "class", F.slice("keys", F.lit(1), F.col("at")).alias("before"))
+
+
+def mixed_lists(grouped: DataFrame) -> DataFrame:
+    """The lists of ``key, class, group`` that hold more than one group, with
+    their ``size`` and their largest group ``main``."""
+    parts = grouped.groupBy("key", "group").agg(F.count("*").alias("part"))
+    lists = parts.groupBy("key").agg(
+        F.sum("part").alias("size"), F.max_by("group", F.struct("part", "group")).alias("main"), F.count("*").alias("groups")
+    )
+    return lists.where("groups > 1").drop("groups")
+
+
+def likely_pairs(grouped: DataFrame, mixed: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """All likely pairs ``a, b`` of different groups that meet in a mixed list and
+    have no key ``before`` it in common, as they met there already."""
+    blocks = mixed.select("key", "main", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    sides = cut_lineage(grouped.join(blocks, "key").join(classes.select("class", "n", "sketch"), "class"), "open-lists")
+    # Few rows make many pairs, so a fixed number of tasks shares them.
+    tasks = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = sides.withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
+    left = left.repartition(tasks, "key", "block").alias("l")
+    # One of the two is outside the largest group.
+    right = sides.where("group != main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("r")
+    pair = lambda c: (F.col(f"l.{c}"), F.col(f"r.{c}"))
+    found = left.join(
+        right,
+        (F.col("l.key") == F.col("r.key"))
+        & (F.col("l.block") == F.col("r.block"))
+        & (F.col("l.group") != F.col("r.group"))
+        & ((F.col("l.group") == F.col("l.main")) | (F.col("l.class") < F.col("r.class")))
+        & similar_sizes(*pair("n"), percent)
+        & ~F.arrays_overlap(*pair("before"))
+        & likely(pair("n"), pair("sketch"), percent),
+    )
+    return found.select(F.least(*pair("class")).alias("a"), F.greatest(*pair("class")).alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
 
@@ -121,14 +192,12 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     # Lists with two members or more, and how long each is.
     keys = F.least(F.size("sketch"), F.lit(LISTED)) - 1
     neighbours = F.transform(F.sequence(F.lit(1), keys), lambda i: F.xxhash64(F.get("sketch", i - 1), F.get("sketch", i)))
-    postings = classes.where("n > 1").select("class", keys.alias("keys"), F.explode(neighbours).alias("key"))
+    postings = classes.where("n > 1").select("class", F.explode(neighbours).alias("key"))
     lengths = postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
     listed = cut_lineage(postings.join(lengths, "key"), "lists")
 
     # A typical member has its hashes in long lists: edits bring in rare ones.
-    typical = listed.groupBy("class").agg(
-        F.sum(F.log("length")).alias("typical"), F.count_if(F.col("length") > LONG_LIST).alias("long_lists")
-    )
+    typical = listed.groupBy("class").agg(F.sum(F.log("length")).alias("typical"))
     members = cut_lineage(listed.join(typical, "class"), "members")
 
     # Compare each list's members with its most typical one, then those that are
@@ -144,33 +213,21 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
         first, second = (
             classes.select(F.col("class").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in "ab"
         )
-        likely = similar_sizes(F.col("n_a"), F.col("n_b"), percent) & (
-            estimate(F.col("sketch_a"), F.col("sketch_b")) >= LEAST_ESTIMATE
-        )
-        stars = stars.join(first, "a").join(second, "b").where(likely).select("a", "b")
+        pair = lambda c: (F.col(f"{c}_a"), F.col(f"{c}_b"))
+        stars = stars.join(first, "a").join(second, "b").where(likely(pair("n"), pair("sketch"), percent)).select("a", "b")
         links = confirmed(stars, docs, words, percent).union(groups.select("node", "component"))
     groups = cut_lineage(connected_components(links), "groups")
 
-    # What is not connected yet meets in lists that hold more than one group.  A
-    # document with enough other keys need not meet others in long lists.
-    kept = members.where((F.col("length") <= LONG_LIST) | (F.col("keys") - F.col("long_lists") < ENOUGH_KEYS))
-    grouped = with_groups(kept, groups).select("key", "class", "group")
-    mixed = grouped.groupBy("key").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
-    mixed = mixed.where("low < high").select("key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-    sides = cut_lineage(grouped.join(mixed, "key").join(classes.select("class", "n", "sketch"), "class"), "open-lists")
-    left = sides.withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")).alias("l")
-    right = sides.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("r")
-    pair = lambda c: (F.col(f"l.{c}"), F.col(f"r.{c}"))
-    rest = left.join(
-        right,
-        (F.col("l.key") == F.col("r.key"))
-        & (F.col("l.block") == F.col("r.block"))
-        & (F.col("l.class") < F.col("r.class"))
-        & (F.col("l.group") != F.col("r.group"))
-        & similar_sizes(*pair("n"), percent)
-        & (estimate(*pair("sketch")) >= LEAST_ESTIMATE),
-    )
-    rest = rest.select(F.col("l.class").alias("a"), F.col("r.class").alias("b")).distinct()
+    # What is not connected yet meets in lists that hold more than one group:
+    # in short ones as they are, in long ones by its rarest hashes.
+    nothing = F.array().cast("array<int>").alias("before")
+    grouped = with_groups(members, groups).select("key", "class", "group", nothing)
+    mixed = cut_lineage(mixed_lists(grouped), "mixed-lists")
+    rest = likely_pairs(grouped, mixed.where(F.col("size") <= LONG_LIST), classes, percent)
+    crowded = grouped.join(mixed.where(F.col("size") > LONG_LIST), "key", "left_semi").select("class").distinct()
+    rare = rarest_hashes(cut_lineage(classes.join(crowded, "class", "left_semi").select("class", "n", "sketch"), "crowded"), percent)
+    grouped = cut_lineage(with_groups(rare, groups).select("key", "class", "group", "before"), "rare-lists")
+    rest = rest.union(likely_pairs(grouped, mixed_lists(grouped), classes, percent)).distinct()
     links = confirmed(rest, docs, words, percent).union(groups.select("node", "component"))
     components = connected_components(links)
 
