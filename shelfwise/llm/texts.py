@@ -6,6 +6,8 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 # Words are runs of anything but the six ASCII white-space characters.
@@ -40,6 +42,17 @@ def text_slices(texts: list[str | None], chars: int = SLICE_CHARS) -> Iterator[l
         yield run
 
 
+def column_slices(batch: pa.RecordBatch, column: int, size: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
+    """Consecutive runs of rows whose texts in ``column`` hold about ``size``
+    bytes, at least one row each."""
+    total = pc.cumulative_sum(pc.fill_null(pc.binary_length(batch.column(column)), 0).cast(pa.int64()))
+    start = done = 0
+    for i, reached in enumerate(total.to_pylist(), 1):
+        if reached - done >= size or i == len(batch):
+            yield batch.slice(start, i - start)
+            start, done = i, reached
+
+
 def learn(memo: dict, words: Iterable[list[str]], encode: Callable[[list[str]], Iterable]) -> dict:
     """Add an entry to ``memo`` for every word it lacks, encoding each distinct
     new word once.  A memo that has grown too large first forgets its newer half:
