@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.texts import learn, pieces, split_byte_level, text_slices, tokenizer_file
+from shelfwise.llm.texts import Memo, learn, pieces, split_byte_level, text_slices, tokenizer_file
 from shelfwise.sources.tables import read_table
 
 LEAF_BITS = 8  # ranks per leaf of the queue's bitmap, as a power of two
@@ -98,7 +98,7 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 @lru_cache(maxsize=4)
-def load_ranks(path: str) -> tuple[dict[bytes, int], list[bytes], dict[str, bytes], dict[str, bytes]]:
+def load_ranks(path: str) -> tuple[dict[bytes, int], list[bytes], Memo, Memo]:
     """Ranks by token, tokens by rank, and this process's memos of encoded pieces
     and words."""
     with open(path, "rb") as file:
@@ -106,7 +106,7 @@ def load_ranks(path: str) -> tuple[dict[bytes, int], list[bytes], dict[str, byte
     tokens = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    return ranks, tokens, {}, {}
+    return ranks, tokens, Memo(), Memo()
 
 
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:

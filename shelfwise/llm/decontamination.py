@@ -96,7 +96,9 @@ def leaked_items(docs: DataFrame, items: DataFrame, length: int = WINDOW_WORDS,
     places = places.join(windows, "window").groupBy("key").agg(F.collect_list(F.struct("start", "n", "text", "items")).alias("places"))
     places = cut_lineage(places, "window-places")
 
-    rows = docs.select("doc_id", key, plain_words(docs["text"]).alias("words")).join(places, "key", "left")
+    # Places grow with the corpus, so texts are always moved to them.
+    rows = docs.select("doc_id", key, "text").join(places.hint("merge"), "key", "left")
+    rows = rows.select("doc_id", plain_words(F.col("text")).alias("words"), "places")
     same = lambda p: F.array_join(F.slice("words", p["start"] + 1, p["n"]), " ") == p["text"]
     rows = rows.select("doc_id", F.size("words").alias("n_words"), F.filter("places", same).alias("hits"))
     covered = F.flatten(F.transform("hits", lambda p: F.sequence(p["start"], p["start"] + p["n"] - 1)))

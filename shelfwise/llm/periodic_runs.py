@@ -24,21 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from shelfwise.llm.shingles import WORD_BASE, mix
-from shelfwise.llm.texts import column_slices
+from shelfwise.llm.texts import column_slices, ranges, split_words
 
 MIN_WORDS = 6
 MIN_REPEATS = 4
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words of all texts, cut at ASCII white space, and how many each has."""
-    found = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    words, offsets = found.flatten(), found.offsets.to_numpy()
-    full = pc.not_equal(words, "")
-    before = np.concatenate(([0], np.cumsum(full.to_numpy(zero_copy_only=False))))
-    return words.filter(full), np.diff(before[offsets - offsets[0]])
-
-
 def suspects(words: np.ndarray, text_of: np.ndarray, min_words: int, repeats: int) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of the stretches of word numbers that may hold runs.
 
@@ -148,7 +139,7 @@ def find_runs(words: np.ndarray, counts: np.ndarray, min_words: int = MIN_WORDS,
         return np.empty((0, 3), int)
     sizes = ends - starts
     part_of = np.repeat(np.arange(len(sizes)), sizes)
-    place = np.arange(len(part_of)) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+    place = ranges(starts, sizes)
     runs = runs_by_union(*sort_suffixes(words[place], part_of), min_words, repeats)
     found = np.array(runs, int).reshape(-1, 3)
     found[:, 1] = place[found[:, 1] - 1] + 1

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.shingles import mix
-from shelfwise.llm.texts import text_slices
+from shelfwise.llm.texts import ranges, text_slices
 from shelfwise.session import cut_lineage
 from shelfwise.sources.tables import read_table
 
@@ -90,11 +90,6 @@ class Hasher:
         return mix((self.sums[stops] - self.sums[starts]) * self.down[starts])
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All positions of several ranges, one after the other."""
-    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
-
-
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while 2 * covered <= width:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -17,8 +19,10 @@ find_words = re.compile(WORD).findall
 # Characters of text whose word lists a task holds at once.
 SLICE_CHARS = 1 << 20
 
-# Distinct words a process remembers (about 200 bytes each).
-MEMO_WORDS = 800_000
+# What a process may remember in one memo, and what an entry takes beside its
+# word and value.
+MEMO_BYTES = 64 << 20
+ENTRY_BYTES = 100
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -53,16 +57,46 @@ def column_slices(batch: pa.RecordBatch, column: int, size: int = SLICE_CHARS) -
             start, done = i, reached
 
 
-def learn(memo: dict, words: Iterable[list[str]], encode: Callable[[list[str]], Iterable]) -> dict:
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of all texts, cut at ASCII white space, and how many each has."""
+    found = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    words, offsets = found.flatten(), found.offsets.to_numpy()
+    full = pc.not_equal(words, "")
+    before = np.concatenate(([0], np.cumsum(full.to_numpy(zero_copy_only=False))))
+    return words.filter(full), np.diff(before[offsets - offsets[0]])
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of several ranges, one after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
+class Memo(dict):
+    """Encoded words, and about how many bytes they take."""
+
+    size = 0
+
+    def add(self, words: Iterable[str], values: Iterable) -> None:
+        for word, value in zip(words, values):
+            self[word] = value
+            self.size += sys.getsizeof(word) + sys.getsizeof(value) + ENTRY_BYTES
+
+
+def learn(memo: Memo, words: Iterable[list[str]], encode: Callable[[list[str]], Iterable]) -> Memo:
     """Add an entry to ``memo`` for every word it lacks, encoding each distinct
-    new word once.  A memo that has grown too large first forgets its newer half:
+    new word once.  A memo that has grown too large first forgets what came last:
     common words were met early."""
-    if len(memo) > MEMO_WORDS:
-        for word in list(memo)[MEMO_WORDS // 2 :]:
-            del memo[word]
+    if memo.size > MEMO_BYTES:
+        known = list(memo.items())
+        memo.clear()
+        memo.size = 0
+        for word, value in known:
+            if memo.size > MEMO_BYTES // 2:
+                break
+            memo.add([word], [value])
     new = list(set().union(*words).difference(memo))
     if new:
-        memo.update(zip(new, encode(new)))
+        memo.add(new, encode(new))
     return memo
 
 

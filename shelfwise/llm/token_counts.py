@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.texts import learn, pieces, split_byte_level, text_slices, tokenizer_file
+from shelfwise.llm.texts import Memo, learn, pieces, split_byte_level, text_slices, tokenizer_file
 from shelfwise.sources.tables import read_table
 
 NO_MERGE = np.iinfo(np.int32).max
@@ -32,7 +32,7 @@ class Vocabulary(NamedTuple):
     ranks: np.ndarray
     merged: np.ndarray
     special: tuple[str, ...]
-    memo: dict[str, int]
+    memo: Memo
 
 
 def byte_names() -> list[str]:
@@ -60,7 +60,7 @@ def load_vocabulary(path: str) -> Vocabulary:
         order.astype(np.int32),
         merged[order],
         tuple(t["content"] for t in parts["added_tokens"]),
-        {},
+        Memo(),
     )
 
 

@@ -28,11 +28,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.texts import find_words, learn, text_slices, tokenizer_file
+from shelfwise.llm.texts import Memo, column_slices, learn, ranges, split_words, tokenizer_file
 from shelfwise.session import fresh_dir
 from shelfwise.sources.tables import file_system, read_table
 
 END_ID = 2
+SLICE_BYTES = 1 << 22  # text that a task encodes at once
 NULL_DOC = np.iinfo(np.int64).min  # stands for a null document id in the files
 
 MANIFEST_SCHEMA = "position int, shard string, id_bytes int, n_docs long, n_tokens long"
@@ -73,7 +74,7 @@ def word_encoder(path: str):
     """The tokenizer of a file, and this process's memo of encoded words."""
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path), {}
+    return Tokenizer.from_file(path), Memo()
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> None:
@@ -94,7 +95,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         encoder, memo = word_encoder(tokenizer)
         id_bytes = 2 if max(encoder.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         dtype = np.dtype(f"<u{id_bytes}")
-        end = np.array([end_id], dtype).tobytes()
 
         def encode(words):
             found = encoder.encode_batch_fast(words, add_special_tokens=False)
@@ -108,13 +108,21 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
                 files.create_dir(inner, recursive=True)
                 ids_file = files.open_output_stream(f"{inner}/{shard}.ids")
             doc_ids.append(batch.column(0).fill_null(NULL_DOC).to_numpy(zero_copy_only=False))
-            for texts in text_slices(batch.column(1).to_pylist()):
-                words = [find_words(text) for text in texts]
-                ids = learn(memo, words, encode)
-                for found in words:
-                    data = b"".join([ids[w] for w in found]) + end
-                    ids_file.write(data)
-                    lengths.append(len(data) // id_bytes)
+            for part in column_slices(batch, 1, SLICE_BYTES):
+                words, counts = split_words(part.column(1))
+                coded = words.dictionary_encode()
+                distinct = coded.dictionary.to_pylist()
+                known = learn(memo, [distinct], encode)
+                found = [known[w] for w in distinct]
+                sizes = np.array([len(x) for x in found], int) // id_bytes
+                which = coded.indices.to_numpy()
+                ids = np.frombuffer(b"".join(found), dtype)[ranges((np.cumsum(sizes) - sizes)[which], sizes[which])]
+                reached = np.concatenate(([0], np.cumsum(sizes[which])))[np.cumsum(counts)]
+                own = np.diff(reached, prepend=0)
+                data = np.full(len(ids) + len(own), end_id, dtype)
+                data[np.arange(len(ids)) + np.repeat(np.arange(len(own)), own)] = ids
+                ids_file.write(data.tobytes())
+                lengths += (own + 1).tolist()
         if ids_file is None:
             return
         ids_file.close()
