@@ -13,12 +13,13 @@ from shelfwise.operators import als
 from shelfwise.operators.accounts import customer_reviewer_ids
 from shelfwise.session import cut_lineage, fresh_dir
 from shelfwise.sources.catalog import flat_reviews
-from shelfwise.sources.tables import new_version_path, read_table, write_report
+from shelfwise.sources.tables import current_version_path, new_version_path, read_table, write_report
 from shelfwise.sources.textfiles import export_ratings
 
 log = logging.getLogger(__name__)
 
 HOLDOUT_CUTOFF = dt.date(2026, 6, 1)
+SERVING_CUTOFF = dt.date(2026, 5, 1)
 
 
 def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,49 +67,77 @@ def catalog_als_recommendations(spark: SparkSession, tables_dir: str, output_roo
     root = output_root or fresh_dir(spark, "catalog-als")
     flat = reviews(spark, tables_dir)
     export_ratings(flat, f"{root}/ratings-export")
+    return als.recommend_from(fit_and_publish(flat, root), spark)
+
+
+def fit_and_publish(flat: DataFrame, root: str) -> str:
+    """Fit explicit factors on flat reviews and publish them under ``root/served``;
+    also saves the id maps as text and reports the training error."""
+    spark = flat.sparkSession
     ratings = cut_lineage(catalog_ratings(flat))
     users = cut_lineage(als.build_id_map(ratings, "customer"))
     items = cut_lineage(als.build_id_map(ratings, "asin"))
     als.save_id_map(users, f"{root}/customer-ids")
     als.save_id_map(items, f"{root}/asin-ids")
-    encoded = als.encode_ratings(ratings, users, items)
+    encoded = cut_lineage(als.encode_ratings(ratings, users, items), "encoded-ratings")
     model = als.fit_als(encoded)
-    model_path = new_version_path(f"{root}/model")
-    model.write().save(model_path)
     mse = als.mean_squared_error(model, encoded)
     log.info("training mean squared error: %s", mse)
     write_report(spark, f"{root}/report", training_mse=mse)
-    served = ALSModel.load(model_path)
-    return als.recommend_for_all(served, users, items)
+    return als.publish_model(model, users, items, f"{root}/served")
+
 
+def saved_model(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest model published under ``root``, if there is one."""
+    try:
+        return current_version_path(spark, f"{root}/served")
+    except FileNotFoundError:
+        return None
 
-def customer_recommendations(spark: SparkSession, tables_dir: str, n: int = als.TOP_N) -> DataFrame:
+
+def serve_factor_model(
+    spark: SparkSession, tables_dir: str, cutoff: dt.date = SERVING_CUTOFF, model_root: str | None = None, n: int = als.TOP_N
+) -> DataFrame:
+    """Ten asins for every customer with a review from ``cutoff`` on, from the
+    model saved under ``model_root``: ``customer, rank, status, asin, score``.
+
+    Only when there is no model yet, one is fitted on the reviews before
+    ``cutoff`` and saved there.  A customer the model does not know gets one row
+    with the status ``no such user`` and rank 0.
+    """
+    root = model_root or fresh_dir(spark, "factor-model")
+    flat = reviews(spark, tables_dir)
+    path = saved_model(spark, root) or fit_and_publish(flat.where(F.col("review_date") < F.lit(cutoff)), root)
+    asking = flat.where((F.col("review_date") >= F.lit(cutoff)) & F.col("customer").isNotNull()).select("customer").distinct()
+    found = asking.join(als.recommend_from(path, spark, asking, n), "customer", "left")
+    return found.select(
+        "customer",
+        F.coalesce("rank", F.lit(0)).alias("rank"),
+        F.when(F.col("rank").isNull(), "no such user").otherwise("found").alias("status"),
+        "asin",
+        "score",
+    )
+
+
+def customer_recommendations(
+    spark: SparkSession, tables_dir: str, model_root: str | None = None, n: int = als.TOP_N
+) -> DataFrame:
     """Ten asins for every registered customer, served through the customer's
     first reviewer id: ``(number, reviewer_id, status, asin, score, rank)``.
 
-    Status is ``ok`` with up to ``n`` rows, ``unknown user`` when the reviewer
-    id has no ratings in the model, or ``no reviewer id`` for customers
-    without a mapped reviewer.
+    Answers come from the model saved under ``model_root``; one is fitted on all
+    reviews and saved there when there is none.  Status is ``ok`` with up to
+    ``n`` rows, ``unknown user`` when the reviewer id has no ratings in the
+    model, or ``no reviewer id`` for customers without a mapped reviewer.
     """
-    flat = reviews(spark, tables_dir)
-    ratings = cut_lineage(catalog_ratings(flat))
-    users = cut_lineage(als.build_id_map(ratings, "customer"))
-    items = cut_lineage(als.build_id_map(ratings, "asin"))
-    model = als.fit_als(als.encode_ratings(ratings, users, items))
+    root = model_root or fresh_dir(spark, "factor-model")
+    path = saved_model(spark, root) or fit_and_publish(reviews(spark, tables_dir), root)
     ids = customer_reviewer_ids(read_table(spark, tables_dir, "customers"), read_table(spark, tables_dir, "customer_accounts"))
-    firsts = ids.select("number", F.col("first_reviewer_id").alias("reviewer_id"))
-    asked = firsts.filter(F.col("reviewer_id").isNotNull()).select(F.col("reviewer_id").alias("customer")).distinct()
-    recs = als.recommend_for_users(model, asked, users, items, n).withColumnRenamed("customer", "reviewer_id")
-    served = firsts.filter(F.col("reviewer_id").isNotNull()).join(recs, "reviewer_id")
-    none = firsts.filter(F.col("reviewer_id").isNull()).select(
-        "number",
-        "reviewer_id",
-        F.lit("no reviewer id").alias("status"),
-        F.lit(None).cast("string").alias("asin"),
-        F.lit(None).cast("double").alias("score"),
-        F.lit(None).cast("int").alias("rank"),
-    )
-    return served.select("number", "reviewer_id", "status", "asin", "score", "rank").unionByName(none)
+    firsts = cut_lineage(ids.select("number", F.col("first_reviewer_id").alias("reviewer_id")), "first-reviewers")
+    found = als.recommend_from(path, spark, firsts.select(F.col("reviewer_id").alias("customer")), n)
+    served = firsts.join(found.withColumnRenamed("customer", "reviewer_id"), "reviewer_id", "left")
+    status = F.when(F.col("reviewer_id").isNull(), "no reviewer id").when(F.col("rank").isNull(), "unknown user").otherwise("ok")
+    return served.select("number", "reviewer_id", status.alias("status"), "asin", "score", "rank")
 
 
 def als_implicit(spark: SparkSession, tables_dir: str) -> DataFrame:

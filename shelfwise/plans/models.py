@@ -139,8 +139,9 @@ def student_model_comparison(spark: SparkSession, tables_dir: str, report_path:
 def compare_on_files(spark: SparkSession, paths: Sequence[str], num_features: int, report_path: str | None = None) -> DataFrame:
     """Compare naive Bayes and a regression tree on the joined lines of LIBSVM
     files, whose vectors stay sparse.  A line's text decides its split, so
-    repeated lines never stand on both sides."""
-    lines = mdl.split_dataset(spark.read.text(list(paths)).filter(F.trim("value") != ""))
+    repeated lines never stand on both sides, and a folder's partition columns
+    have no say in it."""
+    lines = mdl.split_dataset(spark.read.text(list(paths)).filter(F.trim("value") != "").select("value"))
     root = fresh_dir(spark, "split-lines")
     points = []
     for split in ("train", "test"):

@@ -81,6 +81,12 @@ def publish_version(df: DataFrame, root: str, partition_by: list[str] | None = N
     return path
 
 
+def commit_version(spark: SparkSession, path: str) -> None:
+    """Mark a version folder that holds several tables as complete."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker).close()
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark job finished writing ``path`` (it holds ``_SUCCESS``)."""
     jvm = spark.sparkContext._jvm
