@@ -21,7 +21,16 @@ from shelfwise.operators import recommend as rec
 from shelfwise.session import cut_lineage, fresh_dir
 from shelfwise.sources.events import DEFAULT_ACTIONS, read_clean_events, read_events, validate_events
 from shelfwise.sources.events import ingest_action_events as ingest_events
-from shelfwise.sources.tables import publish_version, read_current, read_table, write_report, write_table
+from shelfwise.sources.tables import (
+    commit_version,
+    current_version_path,
+    new_version_path,
+    publish_version,
+    read_current,
+    read_table,
+    write_report,
+    write_table,
+)
 
 
 # --------------------------------------------------------------------------- #
@@ -66,6 +75,17 @@ def serving_index(model: DataFrame, properties: DataFrame) -> DataFrame:
     return cut_lineage(rec.weighted_postings(rec.postings(model, properties)))
 
 
+def publish_index(model: DataFrame, properties: DataFrame, root: str) -> str:
+    """Write the item documents (correlator lists and properties) and the postings
+    that answer requests as one new version under ``root``.  Readers switch to it
+    when both are complete."""
+    path = new_version_path(root)
+    write_table(co.item_documents(model, properties), f"{path}/documents")
+    write_table(rec.weighted_postings(rec.postings(model, properties)), f"{path}/postings")
+    commit_version(model.sparkSession, path)
+    return path
+
+
 # --------------------------------------------------------------------------- #
 # Jobs
 # --------------------------------------------------------------------------- #
@@ -131,14 +151,11 @@ def train_cooccurrence_model(
     index_root: str | None = None,
     actions: Sequence[str] = DEFAULT_ACTIONS,
 ) -> DataFrame:
-    """Train on validated, deduplicated events and publish the item index.
-
-    The item documents (correlator lists plus properties) are written as a new
-    version under ``index_root``; readers switch to it when the write commits.
-    """
+    """Train on validated, deduplicated events and publish the item index under
+    ``index_root``, where the serving jobs find it."""
     clean, _ = validate_events(load_events(spark, tables_dir), actions)
     _, model, properties = train(clean, actions, deduplicated=True)
-    publish_version(co.item_documents(model, properties), index_root or fresh_dir(spark, "item-index"))
+    publish_index(model, properties, index_root or fresh_dir(spark, "item-index"))
     return model
 
 
@@ -212,14 +229,14 @@ def cooccurrence_holdout_evaluation(spark: SparkSession, tables_dir: str, cutoff
 
 
 def published_index(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
-    """The current item index under ``root``.  Trains on ``events`` and publishes
-    one first when there is none."""
+    """Postings of the current item index under ``root``.  Trains on ``events``
+    and publishes an index first when there is none."""
     try:
-        return read_current(spark, root)
+        path = current_version_path(spark, root)
     except FileNotFoundError:
         _, model, properties = train(events)
-        publish_version(serving_index(model, properties), root)
-        return read_current(spark, root)
+        path = publish_index(model, properties, root)
+    return spark.read.parquet(f"{path}/postings")
 
 
 def _answer(spark: SparkSession, tables_dir: str, requests: DataFrame | None = None, **flags) -> DataFrame:
