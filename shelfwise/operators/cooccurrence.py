@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.scoring import log_likelihood_ratio, md5_order_key
@@ -79,12 +79,22 @@ def cap_interactions(actions: DataFrame, max_events: int = MAX_EVENTS) -> DataFr
     partial per-task top-k before the shuffle, so a crawler or a hot target
     ships at most ``max_events`` rows per map task.
     """
+    return cap_per_target(cap_per_user(actions, max_events), max_events)
+
+
+def cap_per_user(actions: DataFrame, max_events: int = MAX_EVENTS) -> DataFrame:
+    """``(action, user, target)`` triples after the first cap.  Triples that it
+    drops stay out whatever is added later."""
     triples = actions.select("action", "user", "target").distinct().withColumn(
         "order_key", md5_order_key("action", "user", "target")
     )
     by_user = Window.partitionBy("action", "user").orderBy("order_key")
+    return triples.withColumn("rn", F.row_number().over(by_user)).filter(F.col("rn") <= max_events).drop("rn")
+
+
+def cap_per_target(per_user: DataFrame, max_events: int = MAX_EVENTS) -> DataFrame:
+    """The second cap, with the users left of each target."""
     by_target = Window.partitionBy("action", "target").orderBy("order_key")
-    per_user = triples.withColumn("rn", F.row_number().over(by_user)).filter(F.col("rn") <= max_events).drop("rn")
     per_target = per_user.withColumn("rn", F.row_number().over(by_target)).filter(F.col("rn") <= max_events)
     return per_target.select(
         "action",
@@ -109,12 +119,19 @@ def correlator_llr(capped: DataFrame, primary: str, n_users: int) -> DataFrame:
     other_rows = capped.select(
         "user", "action", F.col("target").alias("term"), F.col("target_users").alias("b")
     )
-    # The ratio of two items of the primary action is the same either way, so
-    # each such pair is counted once and then given in both orders.
-    pairs = primary_rows.join(other_rows, "user").filter(
-        (F.col("action") != F.lit(primary)) | (F.col("item") < F.col("term"))
-    )
+    pairs = primary_rows.join(other_rows, "user").filter(counted_once(primary))
     counted = pairs.groupBy("action", "item", "term", "a", "b").agg(F.count(F.lit(1)).alias("k11"))
+    return score_pairs(counted, primary, n_users)
+
+
+def counted_once(primary: str) -> Column:
+    """The ratio of two items of the primary action is the same either way, so
+    each such pair is counted once and then given in both orders."""
+    return (F.col("action") != F.lit(primary)) | (F.col("item") < F.col("term"))
+
+
+def score_pairs(counted: DataFrame, primary: str, n_users: int) -> DataFrame:
+    """Ratios of ``(action, item, term, a, b, k11)``, pairs of the primary action in both orders."""
     scored = counted.select(
         "action",
         "item",
@@ -154,6 +171,13 @@ def item_properties(events: DataFrame) -> DataFrame:
     deduplication.  The fold is a ``max_by`` aggregate, partially combined per
     task before the shuffle.
     """
+    newest = newest_changes(property_changes(events))
+    return newest.filter(F.col("event") == "$set").select("item", "field", "values")
+
+
+def property_changes(events: DataFrame) -> DataFrame:
+    """``(item, field, event_time, event_id, event, values)`` of every field that a
+    ``$set`` or ``$unset`` event names."""
     prop_events = events.filter(
         (F.col("entity_type") == "item")
         & F.col("event").isin("$set", "$unset")
@@ -175,12 +199,15 @@ def item_properties(events: DataFrame) -> DataFrame:
         .filter(F.col("entries").isNotNull())
         .select("item", "event", "event_time", "event_id", F.inline("entries"))
     )
-    decided = touched.groupBy("item", F.col("key").alias("field")).agg(
-        F.max_by(F.struct("event", "value"), F.struct("event_time", "event_id")).alias("decider")
-    )
-    return decided.filter(F.col("decider.event") == "$set").select(
-        "item", "field", F.col("decider.value").alias("values")
-    )
+    value = F.when(F.col("event") == "$set", F.col("value")).alias("values")
+    return touched.select("item", F.col("key").alias("field"), "event_time", "event_id", "event", value)
+
+
+def newest_changes(changes: DataFrame) -> DataFrame:
+    """The deciding change of each (item, field)."""
+    rest = F.struct("event_time", "event_id", "event", "values")
+    newest = changes.groupBy("item", "field").agg(F.max_by(rest, F.struct("event_time", "event_id")).alias("newest"))
+    return newest.select("item", "field", "newest.*")
 
 
 def index_fields(properties: DataFrame, actions: Sequence[str] = DEFAULT_ACTIONS) -> DataFrame:

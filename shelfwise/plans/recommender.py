@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import cooccurrence as co
 from shelfwise.operators import recommend as rec
+from shelfwise.operators import refresh
 from shelfwise.session import cut_lineage, fresh_dir
-from shelfwise.sources.events import DEFAULT_ACTIONS, read_clean_events, read_events, validate_events
+from shelfwise.sources.events import DEFAULT_ACTIONS, read_clean_events, read_events, rejection_reason, validate_events
 from shelfwise.sources.events import ingest_action_events as ingest_events
 from shelfwise.sources.tables import (
     commit_version,
@@ -80,10 +81,15 @@ def publish_index(model: DataFrame, properties: DataFrame, root: str) -> str:
     that answer requests as one new version under ``root``.  Readers switch to it
     when both are complete."""
     path = new_version_path(root)
+    write_index(model, properties, path)
+    return path
+
+
+def write_index(model: DataFrame, properties: DataFrame, path: str) -> None:
+    """Write documents and postings to a version folder and complete it."""
     write_table(co.item_documents(model, properties), f"{path}/documents")
     write_table(rec.weighted_postings(rec.postings(model, properties)), f"{path}/postings")
     commit_version(model.sparkSession, path)
-    return path
 
 
 # --------------------------------------------------------------------------- #
@@ -239,6 +245,41 @@ def published_index(spark: SparkSession, events: DataFrame, root: str) -> DataFr
     return spark.read.parquet(f"{path}/postings")
 
 
+def refresh_index(spark: SparkSession, events: DataFrame, root: str, actions: Sequence[str] = DEFAULT_ACTIONS) -> str:
+    """Bring the item index under ``root`` up to date with ``events``, new ones or
+    known ones, and publish it as a new version; without an index yet, this trains
+    the first.  The version also holds the model and what the next refresh needs."""
+    try:
+        state = refresh.load_state(spark, f"{current_version_path(spark, root)}/state")
+    except FileNotFoundError:
+        state = refresh.empty_state(spark)
+    path = new_version_path(root)
+    valid = events.where(rejection_reason(actions).isNull())
+    accepted, _ = co.select_actions(valid, actions, deduplicated=True)
+    state = refresh.absorb(state, accepted, co.property_changes(valid), actions[0]).save(f"{path}/state")
+    write_table(refresh.correlators(state, actions[0]), f"{path}/model")
+    properties = state.changes.where("event = '$set'").select("item", "field", "values")
+    write_index(spark.read.parquet(f"{path}/model"), properties, path)
+    return path
+
+
+def refresh_cooccurrence_model(
+    spark: SparkSession, tables_dir: str, cutoff: str = "2026-06-01 00:00:00", index_root: str | None = None
+) -> DataFrame:
+    """Publish a model of the events created before ``cutoff`` (UTC), refresh it with
+    those that arrived later, and list every correlator list that changed:
+    ``action, item, old_terms, new_terms``."""
+    root = index_root or fresh_dir(spark, "refreshed-index")
+    events = load_events(spark, tables_dir)
+    arrived = F.col("creation_time") >= F.lit(cutoff).cast("timestamp")
+    try:
+        before = current_version_path(spark, root)
+    except FileNotFoundError:
+        before = refresh_index(spark, events.where(~arrived), root)
+    after = refresh_index(spark, events.where(arrived), root)
+    return refresh.changed_lists(*(spark.read.parquet(f"{path}/model") for path in (before, after)))
+
+
 def _answer(spark: SparkSession, tables_dir: str, requests: DataFrame | None = None, **flags) -> DataFrame:
     actions, model, properties = train(load_events(spark, tables_dir))
     reqs = requests if requests is not None else load_requests(spark, tables_dir)
