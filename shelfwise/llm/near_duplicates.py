@@ -21,7 +21,7 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
@@ -33,8 +33,9 @@ from shelfwise.sources.tables import read_table
 SIMILARITY_PERCENT = 80
 SHINGLE_WORDS = 5
 LISTED = 32  # hashes of a sketch that make list keys
-SKETCH = 96  # hashes that estimate similarities
+SKETCH = 256  # hashes that estimate similarities; with fewer, copies of copies all look alike
 ERRORS = 5  # standard errors that an estimate may lie below the truth
+CENTRES = 3  # that a class is compared with in a round
 LONG_LIST = 200
 BLOCK = 1000  # members of a list that meet in one join key
 NO_ID = -(1 << 63)  # stands for a null id
@@ -208,7 +209,11 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
         grouped = with_groups(members, groups)
         centres = grouped.groupBy("key").agg(F.max_by(F.struct("class", "group"), centre).alias("centre"))
         stars = grouped.join(centres, "key").where(F.col("group") != F.col("centre.group"))
-        ends = (F.col("class"), F.col("centre.class"))
+        # A class tries the few centres that it has most keys in common with.
+        stars = stars.groupBy(F.col("class"), F.col("centre.class").alias("other")).agg(F.count("*").alias("common"))
+        nearest = Window.partitionBy("class").orderBy(F.desc("common"), "other")
+        stars = stars.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= CENTRES)
+        ends = (F.col("class"), F.col("other"))
         stars = stars.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
         first, second = (
             classes.select(F.col("class").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in "ab"

@@ -28,8 +28,8 @@ from shelfwise.sources.tables import read_table
 
 LENGTH = 50
 ANCHOR = 6
-BATCH_BYTES = 1 << 21
-BUCKETS_PER_PARTITION = 4
+BATCH_BYTES = 1 << 19
+BUCKETS_PER_PARTITION = 8
 BASE = 0x9E3779B97F4A7C15
 STRETCH = [("doc", "<i8"), ("text_key", "<u4"), ("start", "<i4"), ("strings", "<i4")]
 SPAN_SCHEMA = "doc long, text_key long, start long, stop long"
@@ -82,7 +82,7 @@ class Hasher:
     """Hashes of any part of ``data``, equal for equal bytes."""
 
     def __init__(self, data: np.ndarray):
-        up, self.down = powers(max(22, int(len(data)).bit_length()))
+        up, self.down = powers(max(20, int(len(data)).bit_length()))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=self.sums[1:])
 

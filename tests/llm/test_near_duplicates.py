@@ -70,7 +70,7 @@ def test_groups_equal_those_of_all_pairs(spark):
 def test_pairs_whose_lists_only_hold_a_template(spark):
     template = prose(1, 204)
     rows, wanted = [(i, f"{template} page{i}") for i in range(300)], {}
-    for i in ():  # the first 32 hashes of these pairs meet in the template only
+    for i in range(1000, 1060):  # barely similar pairs, which share little but the template
         own = prose(i, 120).split()
         rows += [(10 * i, " ".join([template, *own[:56]])), (10 * i + 1, " ".join([template, *own]))]
         wanted |= {10 * i: 10 * i, 10 * i + 1: 10 * i}
