@@ -63,16 +63,19 @@ class RankQueue:
 def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one word: the pair of neighbours with the lowest rank merges
     first, the leftmost among equals, until no pair has a rank."""
-    if word in ranks:
-        return [ranks[word]]
+    rank_of = ranks.get
+    whole = rank_of(word)
+    if whole is not None:
+        return [whole]
     size = len(word)
     after = list(range(1, size + 2))  # where the token that starts here ends
     before = list(range(-1, size))  # where the token before the one that starts here starts
     queue = RankQueue()
-    waiting = [ranks.get(word[i : i + 2]) for i in range(size - 1)] + [None]
+    push = queue.push
+    waiting = [rank_of(word[i : i + 2]) for i in range(size - 1)] + [None]
     for i, rank in enumerate(waiting):
         if rank is not None:
-            queue.push(rank, i)
+            push(rank, i)
     while queue.top:
         rank, i = queue.pop()
         if waiting[i] != rank:  # one of its tokens has merged since
@@ -82,14 +85,14 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
         waiting[gone] = waiting[i] = None
         if end < size:
             before[end] = i
-            waiting[i] = ranks.get(word[i : after[end]])
+            waiting[i] = rank_of(word[i : after[end]])
             if waiting[i] is not None:
-                queue.push(waiting[i], i)
+                push(waiting[i], i)
         if i:
             left = before[i]
-            waiting[left] = ranks.get(word[left:end])
+            waiting[left] = rank_of(word[left:end])
             if waiting[left] is not None:
-                queue.push(waiting[left], left)
+                push(waiting[left], left)
     ids, i = [], 0
     while i < size:
         ids.append(ranks[word[i : after[i]]])

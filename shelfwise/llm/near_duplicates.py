@@ -33,7 +33,7 @@ from shelfwise.sources.tables import read_table
 SIMILARITY_PERCENT = 80
 SHINGLE_WORDS = 5
 LISTED = 32  # hashes of a sketch that make list keys
-SKETCH = 256  # hashes that estimate similarities; with fewer, copies of copies all look alike
+SKETCH = 160  # hashes that estimate similarities; with fewer, copies of copies all look alike
 ERRORS = 5  # standard errors that an estimate may lie below the truth
 CENTRES = 3  # that a class is compared with in a round
 LONG_LIST = 200
