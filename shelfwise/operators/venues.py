@@ -60,6 +60,31 @@ def navigation_steps(sessions: DataFrame) -> DataFrame:
     )
 
 
+def next_venues(sessions: DataFrame, venues: DataFrame, city: str, k: int = 5) -> DataFrame:
+    """Where visitors of a venue with a wish, such as cheaper, were led next.
+
+    Per (venue_code, action) the ``k`` venues of ``city`` that most different
+    visitors saw at the following step, ties by smaller code.  Steps and their
+    followers stand in one row, so only counts are shuffled; a popular venue is
+    counted by its followers, not in one task.
+    """
+    follower = F.get("navigations", F.col("pos") + 1)
+    steps = sessions.select("ip", "navigations", F.posexplode("navigations").alias("pos", "step")).select("ip", "step", follower.alias("next"))
+    well_formed = lambda step: (F.length(step) == 4) & F.col(step).rlike(STEP_PATTERN)
+    code = lambda step: F.substring(step, 1, 3)
+    led = steps.filter(well_formed("step") & well_formed("next") & (code("step") != code("next"))).select(
+        code("step").alias("venue_code"), F.substring("step", 4, 1).alias("action"), code("next").alias("next_code"), "ip"
+    )
+    visitors = led.distinct().groupBy("venue_code", "action", "next_code").agg(F.count("ip").alias("visitors"))
+    named = visitors.withColumn("venue_id", F.lpad("next_code", 7, "0")).join(city_venues(venues, city), "venue_id")
+    w = Window.partitionBy("venue_code", "action").orderBy(F.col("visitors").desc(), F.col("next_code"))
+    names = F.create_map(*[F.lit(x) for kv in ACTION_NAMES.items() for x in kv])
+    return named.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
+        "venue_code", "action", F.element_at(names, F.col("action")).alias("action_name"),
+        "next_code", F.col("name").alias("next_name"), "visitors", "rank",
+    )
+
+
 def city_venues(venues: DataFrame, city: str) -> DataFrame:
     """Distinct ``(venue_id, name)`` of one city (copied rows count once)."""
     return venues.filter(F.col("city") == city).select("venue_id", "name").distinct()

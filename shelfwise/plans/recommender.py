@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators import als
 from shelfwise.operators import cooccurrence as co
 from shelfwise.operators import recommend as rec
 from shelfwise.operators import refresh
@@ -203,6 +204,56 @@ def recommend_for_all_users(spark: SparkSession, tables_dir: str, output_path: s
     return read_current(spark, root)
 
 
+def holdout(events: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What is known of the events before ``cutoff``, and what came after: the
+    actions, the recommendations trained on them, and the ``user, item`` pairs of
+    first purchases from then on."""
+    time = F.lit(cutoff).cast("timestamp")
+    actions, model, properties = train(events.filter(F.col("event_time") < time))
+    found = rec.recommend_for_all_users(actions, serving_index(model, properties), DEFAULT_ACTIONS[0])
+    accepted, _ = co.select_actions(events.filter(F.col("event_time") >= time))
+    bought = rec.acted_on(accepted, DEFAULT_ACTIONS[:1])
+    return actions, found, bought.join(rec.acted_on(actions, DEFAULT_ACTIONS[:1]), ["user", "item"], "left_anti")
+
+
+def compare_recommenders(spark: SparkSession, tables_dir: str, cutoff: str = "2026-06-01 00:00:00", n: int = rec.DEFAULT_NUM) -> DataFrame:
+    """Co-occurrence, factor model and plain popularity on the same users and the
+    same later purchases, one row each.
+
+    All see only events before ``cutoff`` (UTC).  Each lists up to ``n`` items per
+    test user, less those the user had bought by then.
+    """
+    actions, found, tests = holdout(load_events(spark, tables_dir), cutoff)
+    tests = cut_lineage(tests.distinct(), "test-items")
+    users = tests.select("user").distinct()
+    known = cut_lineage(rec.acted_on(actions, DEFAULT_ACTIONS[:1]).select("user", "item").distinct(), "known-purchases")
+
+    most = known.groupBy("item").agg(F.count("*").alias("users")).orderBy(F.desc("users"), "item").limit(n)
+    popular = users.withColumn("item", F.explode(F.array(*[F.lit(r["item"]) for r in most.collect()]).cast("array<string>")))
+
+    maps = [cut_lineage(als.build_id_map(known, c), f"{c}-ids") for c in ("user", "item")]
+    factors = users.withColumn("item", F.lit(None).cast("string")).limit(0)
+    if not known.isEmpty():
+        encoded = als.encode_ratings(known.withColumn("rating", F.lit(1.0)), *maps, "user", "item")
+        path = als.publish_model(als.fit_als(encoded, implicit=True), *maps, fresh_dir(spark, "purchase-factors"))
+        factors = als.recommend_from(path, spark, users.withColumnRenamed("user", "customer"), n)
+        factors = factors.select(F.col("customer").alias("user"), F.col("asin").alias("item"))
+
+    named = lambda lists, name: lists.select("user", "item", F.lit(name).alias("recommender"))
+    of_tested = found.join(users, "user", "left_semi")
+    lists = named(of_tested, "cooccurrence").union(named(popular, "popular")).union(named(factors, "factors"))
+    lists = lists.join(known, ["user", "item"], "left_anti").join(tests.withColumn("hit", F.lit(True)), ["user", "item"], "left")
+    counts = lists.groupBy("recommender").agg(
+        F.count("*").alias("n_recommended"),
+        F.count("hit").alias("n_hits"),
+        F.count_distinct(F.when(F.col("hit"), F.col("user"))).alias("n_users_hit"),
+    )
+    names = spark.createDataFrame([("cooccurrence",), ("popular",), ("factors",)], "recommender string")
+    totals = [F.lit(df.count()).cast("long").alias(c) for df, c in ((users, "n_users"), (tests, "n_test"))]
+    counted = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_recommended", "n_hits", "n_users_hit")]
+    return names.join(counts, "recommender", "left").select("recommender", *totals, *counted)
+
+
 def cooccurrence_holdout_evaluation(spark: SparkSession, tables_dir: str, cutoff: str = "2026-06-01 00:00:00") -> DataFrame:
     """How well recommendations from events before ``cutoff`` (UTC) foresee the
     items each user buys for the first time after it.
@@ -210,13 +261,7 @@ def cooccurrence_holdout_evaluation(spark: SparkSession, tables_dir: str, cutoff
     One row per user with such items.  The share of users with a hit and the
     share of items foreseen go to a one-row report.
     """
-    events = load_events(spark, tables_dir)
-    early = events.filter(F.col("event_time") < F.lit(cutoff).cast("timestamp"))
-    actions, model, properties = train(early)
-    found = rec.recommend_for_all_users(actions, serving_index(model, properties), DEFAULT_ACTIONS[0])
-    accepted, _ = co.select_actions(events.filter(F.col("event_time") >= F.lit(cutoff).cast("timestamp")))
-    bought = rec.acted_on(accepted, DEFAULT_ACTIONS[:1])
-    tests = bought.join(rec.acted_on(actions, DEFAULT_ACTIONS[:1]), ["user", "item"], "left_anti")
+    actions, found, tests = holdout(load_events(spark, tables_dir), cutoff)
     tests = tests.withColumn("test", F.lit(True))
     tested = found.join(tests.select("user").distinct(), "user", "left_semi").select("user", "item", "rank")
     both = tests.join(tested, ["user", "item"], "full")
