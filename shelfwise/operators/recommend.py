@@ -18,13 +18,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.hot_keys import join_split
 from shelfwise.functions.numbering import number_rows
 from shelfwise.functions.scoring import idf
-from shelfwise.session import cut_lineage
 
 MAX_QUERY_EVENTS = 100
 DEFAULT_NUM = 20
-MATCHES_PER_TASK = 200_000  # of one term; hotter terms are split
 
 
 class EngineSettings(NamedTuple):
@@ -117,21 +116,8 @@ def score_terms(terms: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def match_terms(terms: DataFrame, index: DataFrame) -> DataFrame:
-    """Join request terms with the postings they match.
-
-    A term that very many requests use and very many items hold would meet in
-    one task.  Such a term is split into as many parts as its matches need: its
-    requests are dealt out over the parts, and each part gets its postings.
-    """
-    key = ["field", "term"]
-    most = index.agg(F.max("df")).first()[0] or 0
-    asked = terms.groupBy(*key).agg(F.count("*").alias("asked")).where(F.col("asked") * most > MATCHES_PER_TASK)
-    hot = index.join(asked, key).groupBy(*key).agg(F.ceil(F.max(F.col("asked") * F.col("df")) / MATCHES_PER_TASK).cast("int").alias("parts"))
-    hot = cut_lineage(hot.where("parts > 1"), "hot-terms")
-    parts = F.coalesce("parts", F.lit(1))
-    asked = terms.join(hot, key, "left").withColumn("part", F.pmod(F.xxhash64("request_id"), parts).cast("int")).drop("parts")
-    copied = index.join(hot, key, "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
-    return asked.join(copied, [*key, "part"]).filter(
+    """Join request terms with the postings they match."""
+    return join_split(terms, index, ["field", "term"], "request_id").filter(
         (F.col("scope") == "any") | (F.col("source") == F.col("scope"))
     )
 

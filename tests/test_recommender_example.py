@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.functions import hot_keys
 from shelfwise.operators import cooccurrence as co
 from shelfwise.operators import recommend as rec
 from shelfwise.sources.events import EVENT_SCHEMA
@@ -215,7 +216,7 @@ def test_blacklist_events(spark, trained):
 def test_hot_terms_are_split_without_changing_scores(spark, trained, monkeypatch):
     requests = [{"user": user} for user in LOG for _ in range(5)]
     whole = answers(spark, trained, *requests)
-    monkeypatch.setattr(rec, "MATCHES_PER_TASK", 2)
+    monkeypatch.setattr(hot_keys, "MATCHES_PER_TASK", 2)
     for a, b in zip(answers(spark, trained, *requests), whole):
         assert a == pytest.approx(b)
 
