@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import re
-import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -19,10 +18,11 @@ find_words = re.compile(WORD).findall
 # Characters of text whose word lists a task holds at once.
 SLICE_CHARS = 1 << 20
 
-# What a process may remember in one memo, and what an entry takes beside its
-# word and value.
+# What a process may remember in one memo, and about what an entry takes: so much,
+# and more for each letter of its word.
 MEMO_BYTES = 64 << 20
-ENTRY_BYTES = 100
+ENTRY_BYTES = 200
+LETTER_BYTES = 3
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -76,10 +76,9 @@ class Memo(dict):
 
     size = 0
 
-    def add(self, words: Iterable[str], values: Iterable) -> None:
-        for word, value in zip(words, values):
-            self[word] = value
-            self.size += sys.getsizeof(word) + sys.getsizeof(value) + ENTRY_BYTES
+    def add(self, words: list[str], values: Iterable) -> None:
+        self.update(zip(words, values))
+        self.size += ENTRY_BYTES * len(words) + LETTER_BYTES * sum(map(len, words))
 
 
 def learn(memo: Memo, words: Iterable[list[str]], encode: Callable[[list[str]], Iterable]) -> Memo:

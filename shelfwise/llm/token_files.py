@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 import zlib
+from array import array
 from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
@@ -98,7 +99,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
         def encode(words):
             found = encoder.encode_batch_fast(words, add_special_tokens=False)
-            return [np.array(x.ids, dtype).tobytes() for x in found]
+            return [array(dtype.char, x.ids).tobytes() for x in found]
 
         files, inner = file_system(folder)
         shard = uuid.uuid4().hex
