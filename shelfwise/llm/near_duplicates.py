@@ -5,9 +5,12 @@ function.  Inverted lists over the sketches propose pairs, the sketch of a
 pair's union estimates their similarity, and full sets confirm it.
 
 Two documents that share most shingles almost surely have two neighbouring
-hashes in common, so lists are keyed by pairs of neighbours: with 32 hashes and
-a similarity of 0.8, a pair without a common key has a chance below 1e-9, and
-none where the sketches hold the whole sets.
+hashes in common, so lists are keyed by pairs of neighbours.  With 32 hashes and
+a similarity of 0.8 they have some twenty keys in common, and fewer than four
+with a chance below 1e-6; where the sketches hold the whole sets, the least number
+is certain.  So each document can stay out of its three longest lists: two that are
+alike still meet in their rarest common one.  This leaves out most documents that
+only share a passage, and most members of the lists that a template fills.
 
 Groups of copies are never expanded into all pairs.  Equal sets become one
 class.  Each list first compares its members with its most typical one, then with
@@ -33,6 +36,7 @@ from shelfwise.sources.tables import read_table
 SIMILARITY_PERCENT = 80
 SHINGLE_WORDS = 5
 LISTED = 32  # hashes of a sketch that make list keys
+SPARED = 3  # longest lists that a class stays out of, at a similarity of 0.8 or more
 SKETCH = 160  # hashes that estimate similarities; with fewer, copies of copies all look alike
 ERRORS = 5  # standard errors that an estimate may lie below the truth
 CENTRES = 3  # that a class is compared with in a round
@@ -79,20 +83,24 @@ def estimate(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(F.array_intersect(a, b), union)) / F.size(union)
 
 
-def least_estimate(union: Column, percent: int) -> Column:
-    """The least estimate of a pair that is similar enough, whose union has at
-    most this size.  Sketches that hold more of it err less; one hash is slack."""
+def least_estimate(union: Column, percent: int, hashes: int = SKETCH) -> Column:
+    """The least estimate by so many hashes of a pair that is similar enough, whose
+    union has at most this size.  Sketches that hold more of it err less; one hash is
+    slack."""
     share = percent / 100
-    missing = F.greatest(1 - SKETCH / union, F.lit(0.0))
-    return share - ERRORS * F.sqrt(missing * (share * (1 - share) / SKETCH)) - 1 / SKETCH
+    missing = F.greatest(1 - hashes / union, F.lit(0.0))
+    return share - ERRORS * F.sqrt(missing * (share * (1 - share) / hashes)) - 1 / hashes
 
 
 def likely(n: tuple[Column, Column], sketches: tuple[Column, Column], percent: int) -> Column:
     """Whether two sets of these sizes and sketches may be similar enough."""
-    least = least_estimate((n[0] + n[1]) / (1 + percent / 100), percent)
+    union = (n[0] + n[1]) / (1 + percent / 100)
+    least = least_estimate(union, percent)
     # Quicker than the estimate, and never below it.
-    bound = F.size(F.array_intersect(*sketches)) / F.greatest(*map(F.size, sketches))
-    return similar_sizes(*n, percent) & (bound >= least) & (estimate(*sketches) >= least)
+    bound = lambda a, b: F.size(F.array_intersect(a, b)) / F.greatest(F.size(a), F.size(b))
+    # The first hashes alone rule out most pairs.
+    first = bound(*(F.slice(s, 1, LISTED) for s in sketches)) >= least_estimate(union, percent, LISTED)
+    return similar_sizes(*n, percent) & first & (bound(*sketches) >= least) & (estimate(*sketches) >= least)
 
 
 def similar_sizes(a: Column, b: Column, percent: int) -> Column:
@@ -100,12 +108,29 @@ def similar_sizes(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def spared_lists(n: Column, percent: int) -> Column:
+    """How many of its longest lists a set of this size can do without.
+
+    Of a union of u hashes, at most the share that is not common is missing in one
+    set, and each such hash parts two pairs of neighbours; the rest is in common."""
+    if percent < SIMILARITY_PERCENT:
+        return F.lit(0)
+    common = F.floor(n * (2 * percent - 100) / 100) - 1
+    return F.least(F.greatest(common - 1, F.lit(0)), F.lit(SPARED))
+
+
+def shared_keys(postings: DataFrame) -> DataFrame:
+    """Postings whose key another class has too, with their list's ``length``."""
+    lengths = postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
+    return postings.join(lengths, "key")
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs ``a, b`` whose full sets are similar enough."""
     pairs = cut_lineage(pairs, "pairs")
     wanted = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
     sets = full_sets(docs.join(wanted, "doc", "left_semi").select("doc", "text"), words)
-    sets = cut_lineage(sets.groupBy("doc").agg(F.min("shingles").alias("shingles")), "shingle-sets")
+    sets = sets.groupBy("doc").agg(F.min("shingles").alias("shingles"))  # one shuffle serves both joins
     first, second = (sets.select(F.col("doc").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
     common = F.size(F.array_intersect("of_a", "of_b"))
     either = F.size("of_a") + F.size("of_b") - common
@@ -190,20 +215,24 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     )
     classes = cut_lineage(classes, "set-classes")
 
-    # Lists with two members or more, and how long each is.
     keys = F.least(F.size("sketch"), F.lit(LISTED)) - 1
     neighbours = F.transform(F.sequence(F.lit(1), keys), lambda i: F.xxhash64(F.get("sketch", i - 1), F.get("sketch", i)))
-    postings = classes.where("n > 1").select("class", F.explode(neighbours).alias("key"))
-    lengths = postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
-    listed = cut_lineage(postings.join(lengths, "key"), "lists")
+    spared = spared_lists(F.col("n"), percent).cast("int").alias("spared")
+    postings = classes.where("n > 1").select("class", spared, F.explode(neighbours).alias("key"))
+    longest = Window.partitionBy("class").orderBy(F.desc("length"), "key")
+    listed = shared_keys(postings).withColumn("place", F.row_number().over(longest)).where("place > spared")
+    listed = cut_lineage(listed.select("class", "key"), "lists")
 
     # A typical member has its hashes in long lists: edits bring in rare ones.
-    typical = listed.groupBy("class").agg(F.sum(F.log("length")).alias("typical"))
-    members = cut_lineage(listed.join(typical, "class"), "members")
+    typical = F.sum(F.log("length")).over(Window.partitionBy("class"))
+    members = cut_lineage(shared_keys(listed).select("class", "key", typical.alias("typical")), "members")
+    # Only these are compared from here on.
+    listed_classes = members.select("class").distinct()
+    compared = cut_lineage(classes.join(listed_classes, "class", "left_semi").select("class", "n", "sketch"), "compared")
 
     # Compare each list's members with its most typical one, then those that are
     # left with a member that differs from list to list.
-    links = classes.select(F.col("class").alias("a"), F.col("class").alias("b")).limit(0)
+    links = compared.select(F.col("class").alias("a"), F.col("class").alias("b")).limit(0)
     for centre in (F.struct(F.round("typical", 6), -F.col("class")), F.xxhash64("class", "key")):
         groups = cut_lineage(connected_components(links), "groups")
         grouped = with_groups(members, groups)
@@ -216,7 +245,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
         ends = (F.col("class"), F.col("other"))
         stars = stars.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
         first, second = (
-            classes.select(F.col("class").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in "ab"
+            compared.select(F.col("class").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in "ab"
         )
         pair = lambda c: (F.col(f"{c}_a"), F.col(f"{c}_b"))
         stars = stars.join(first, "a").join(second, "b").where(likely(pair("n"), pair("sketch"), percent)).select("a", "b")
@@ -228,11 +257,11 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     nothing = F.array().cast("array<int>").alias("before")
     grouped = with_groups(members, groups).select("key", "class", "group", nothing)
     mixed = cut_lineage(mixed_lists(grouped), "mixed-lists")
-    rest = likely_pairs(grouped, mixed.where(F.col("size") <= LONG_LIST), classes, percent)
+    rest = likely_pairs(grouped, mixed.where(F.col("size") <= LONG_LIST), compared, percent)
     crowded = grouped.join(mixed.where(F.col("size") > LONG_LIST), "key", "left_semi").select("class").distinct()
-    rare = rarest_hashes(cut_lineage(classes.join(crowded, "class", "left_semi").select("class", "n", "sketch"), "crowded"), percent)
+    rare = rarest_hashes(cut_lineage(compared.join(crowded, "class", "left_semi"), "crowded"), percent)
     grouped = cut_lineage(with_groups(rare, groups).select("key", "class", "group", "before"), "rare-lists")
-    rest = rest.union(likely_pairs(grouped, mixed_lists(grouped), classes, percent)).distinct()
+    rest = rest.union(likely_pairs(grouped, mixed_lists(grouped), compared, percent)).distinct()
     links = confirmed(rest, docs, words, percent).union(groups.select("node", "component"))
     components = connected_components(links)
 
