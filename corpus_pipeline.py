@@ -39,8 +39,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Put pseudonyms of the same format in place of personal data."""
-    return pseudonymize(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Put pseudonyms of the same format in place of personal data.  Set
+    ``spark.shelfwise.pseudonymKey`` to a secret of your own; the default is for trials."""
+    key = spark.conf.get("spark.shelfwise.pseudonymKey", "change me")
+    return pseudonymize(docs, key).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
