@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.sources.tables import read_table
 
-DEFAULT_KEY = "change me"
 ROUNDS = 8  # even, so that both halves end where they began
 
 # What to look for.  Numbers must not touch letters, digits or further parts.
@@ -29,7 +28,14 @@ NUMBERS = {
     "phone": rf"{OPENS}(?:\+[1-9](?:(?:[ .-]?\(|\)[ .-]?|[ .-])?\d){{6,14}}|(?:\(\d{{3}}\)[ .-]?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}){CLOSES}",
 }
 MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
-SECRET = r"(?<=(?i:token|secret|password|api_key)\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9_+/-]{16,}+"
+# A secret follows its name and a sign, as in settings, JSON and headers.  A plain
+# word in that place is text.
+SECRET_NAME = r"(?i:token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key)"
+SECRET_SIGN = r"[\p{Alnum}_+/=.!@#$%^&*~-]"
+SECRET = (
+    rf"(?<=[=:\s\"'])(?<={SECRET_NAME}[\"']?\s{{0,3}}[=:]\s{{0,3}}[\"']?|(?i:bearer)\s{{1,3}})"
+    rf"(?![A-Za-z][a-z]*+(?!{SECRET_SIGN}{{2}})){SECRET_SIGN}{{15,}}[\p{{Alnum}}_+/=!$-]"
+)
 ANY = "|".join([MAIL, SECRET, *NUMBERS.values()])
 
 # Days from 1900-01-01 to 2100-01-01, and two factors of their number.
@@ -178,7 +184,7 @@ def pseudonym(found: Column, key: str) -> Column:
     digest = F.sha2(F.concat_ws("|", F.lit(key), found), 256)
     is_a = lambda kind: found.rlike(f"^(?:{NUMBERS[kind]})$")
     return F.coalesce(
-        F.when(F.contains(found, F.lit("@")), F.concat(F.left(digest, F.lit(16)), F.lit("@example.com")))
+        F.when(found.rlike(f"^(?:{MAIL})$"), F.concat(F.left(digest, F.lit(16)), F.lit("@example.com")))
         .when(is_a("card"), _refill(found, _card(key, digits)))
         .when(is_a("ssn"), _refill(found, _ssn(key, digits)))
         .when(is_a("date"), _refill(found, _date(key, found, digits)))
@@ -189,7 +195,7 @@ def pseudonym(found: Column, key: str) -> Column:
     )
 
 
-def pseudonymize(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
+def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced; all other columns and
     texts without personal data stay as they are.  Null texts stay null.
 
@@ -203,6 +209,7 @@ def pseudonymize(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     return found.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
-def pseudonymous_documents(spark: SparkSession, tables_dir: str, key: str = DEFAULT_KEY) -> DataFrame:
-    """The whole ``documents`` table with personal data replaced."""
+def pseudonymous_documents(spark: SparkSession, tables_dir: str, key: str = "change me") -> DataFrame:
+    """The whole ``documents`` table with personal data replaced.  Whoever knows the
+    key can undo the pseudonyms of numbers: the default is for trials only."""
     return pseudonymize(read_table(spark, tables_dir, "documents"), key)

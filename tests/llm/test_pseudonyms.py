@@ -73,9 +73,9 @@ def test_permutation_hits_every_pair_once(spark):
 
 def test_odd_rows_stay_whole(spark):
     docs = odd_documents(spark)
-    assert sorted(map(str, pseudonymize(docs).collect())) == sorted(map(str, docs.collect()))
-    assert pseudonymize(docs).columns == docs.columns
-    assert pseudonymize(no_documents(spark)).collect() == []
+    assert sorted(map(str, pseudonymize(docs, "k").collect())) == sorted(map(str, docs.collect()))
+    assert pseudonymize(docs, "k").columns == docs.columns
+    assert pseudonymize(no_documents(spark), "k").collect() == []
 
 
 def test_secrets_under_names_in_any_case(spark):
@@ -95,3 +95,21 @@ def test_days_first_stay_apart_from_months_first(spark):
 def test_dates_of_timestamps(spark):
     (new,) = replaced(spark, ["at 2021-03-04T12:00:00Z"])
     assert re.fullmatch(r"at \d{4}-\d\d-\d\dT12:00:00Z", new) and "2021-03-04" not in new
+
+
+def test_secrets_in_settings_json_and_headers(spark):
+    secret, password = "9233A8EC00F14B7D9233A8EC00F14B7D", "Blue.Kettle!42@night"
+    forms = [
+        '{{"token": "{}"}}', "secret_key = {}", "AWS_SECRET_ACCESS_KEY={}", "apikey={}", "api-key: {}",
+        "Authorization: Bearer {}", "password = '{}'", "Passwd: {}.",
+    ]
+    for form in forms:
+        for value, new in zip((secret, password), replaced(spark, [form.format(secret), form.format(password)])):
+            before, after = form.format("|").split("|")
+            assert new.startswith(before) and new.endswith(after) and len(new) == len(form.format(value))
+            assert re.fullmatch("[0-9a-f]+", new[len(before) : len(new) - len(after)])
+
+
+def test_plain_words_after_names_of_secrets_stay(spark):
+    texts = ["Password: internationalization", "the secret: Unbelievableness.", "token: short", "bearer of unquestionableness"]
+    assert replaced(spark, texts) == texts
