@@ -33,7 +33,8 @@ MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{
 SECRET_NAME = r"(?i:token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key)"
 SECRET_SIGN = r"[\p{Alnum}_+/=.!@#$%^&*~-]"
 SECRET = (
-    rf"(?<=[=:\s\"'])(?<={SECRET_NAME}[\"']?\s{{0,3}}[=:]\s{{0,3}}[\"']?|(?i:bearer)\s{{1,3}})"
+    rf"(?<=[=:\s\"'])(?={SECRET_SIGN}{{16}})"  # true of few words, so the name is looked for last
+    rf"(?<={SECRET_NAME}[\"']?\s{{0,3}}[=:]\s{{0,3}}[\"']?|(?i:bearer)\s{{1,3}})"
     rf"(?![A-Za-z][a-z]*+(?!{SECRET_SIGN}{{2}})){SECRET_SIGN}{{15,}}[\p{{Alnum}}_+/=!$-]"
 )
 ANY = "|".join([MAIL, SECRET, *NUMBERS.values()])
