@@ -5,14 +5,18 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfwise.functions import ragged
+from shelfwise.operators import best_matches
 from shelfwise.operators import cooccurrence as co
 from shelfwise.operators import correlators
+from shelfwise.operators import recommend as rec
 
 
 @pytest.mark.parametrize("cap, at_once", [(4, 1), (500, 50), (500, 1_000_000)])
 def test_lists_equal_those_of_all_scored_pairs(spark, monkeypatch, cap, at_once):
-    monkeypatch.setattr(correlators, "PAIRS_AT_ONCE", at_once)
+    monkeypatch.setattr(ragged, "VALUES_AT_ONCE", at_once)
     pick = random.Random(cap)
     rows = [(pick.choice("pvvw"), f"u{int(pick.random() ** 2 * 50)}", f"i{int(pick.random() ** 3 * 30)}") for _ in range(900)]
     actions = spark.createDataFrame(rows, "action string, user string, target string")
@@ -34,3 +38,19 @@ def test_no_pair_has_a_row_of_its_own_in_a_shuffle(spark):
 def test_no_interactions_give_no_correlators(spark):
     none = co.cap_interactions(spark.createDataFrame([], "action string, user string, target string"))
     assert correlators.strongest_correlators(none, "p", 0, 5).isEmpty()
+
+
+@pytest.mark.parametrize("longest", [2, 1000])
+def test_best_matches_equal_the_ranked_sums_of_all_matches(spark, monkeypatch, longest):
+    monkeypatch.setattr(best_matches, "LONGEST_LIST", longest)
+    monkeypatch.setattr(ragged, "VALUES_AT_ONCE", 40)
+    pick = random.Random(longest)
+    held = {(pick.choice("pv"), f"t{int(pick.random() ** 2 * 20)}", f"i{pick.randrange(40)}", pick.choice(["model", "property"])) for _ in range(500)}
+    index = rec.weighted_postings(spark.createDataFrame(sorted(held), "field string, term string, item string, source string"))
+    asked = [(r, pick.choice("pv"), f"t{pick.randrange(25)}", pick.choice([0.0, 1.0, 2.5]), pick.choice(["any", "property"])) for r in range(30) for _ in range(6)]
+    terms = spark.createDataFrame(asked, "request_id long, field string, term string, weight double, scope string")
+    columns = ["request_id", "rank", "item", F.round("score", 6)]
+    wanted = rec.rank_and_cut(rec.score_terms(terms, index), None, 5).select(*columns).collect()
+    assert sorted(best_matches.best_matches(terms, index, 5).select(*columns).collect()) == sorted(wanted) != []
+    lists = best_matches.item_lists(index, index.select("item").distinct().withColumn("code", F.substring("item", 2, 9).cast("int")))
+    assert lists.count() < index.count() and lists.agg(F.max(F.size("codes"))).first()[0] <= longest
