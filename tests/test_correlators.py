@@ -52,5 +52,9 @@ def test_best_matches_equal_the_ranked_sums_of_all_matches(spark, monkeypatch, l
     columns = ["request_id", "rank", "item", F.round("score", 6)]
     wanted = rec.rank_and_cut(rec.score_terms(terms, index), None, 5).select(*columns).collect()
     assert sorted(best_matches.best_matches(terms, index, 5).select(*columns).collect()) == sorted(wanted) != []
+    sought = [(r, f"c{c}", "v", f"t{pick.randrange(12)}" if c else None, "any") for r in range(20) for c in pick.choice([(), (1,), (1, 1, 2), (1, 2, 2, 2), (0, 1)])]
+    clauses = spark.createDataFrame(sought, "request_id long, clause string, field string, term string, scope string")
+    wanted = rec.rank_and_cut(rec.keep_passing(rec.score_terms(terms, index), clauses, index), None, 5).select(*columns).collect()
+    assert sorted(best_matches.best_matches(terms, index, 5, clauses).select(*columns).collect()) == sorted(wanted) != []
     lists = best_matches.item_lists(index, index.select("item").distinct().withColumn("code", F.substring("item", 2, 9).cast("int")))
     assert lists.count() < index.count() and lists.agg(F.max(F.size("codes"))).first()[0] <= longest
