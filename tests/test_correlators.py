@@ -12,6 +12,7 @@ from shelfwise.operators import best_matches
 from shelfwise.operators import cooccurrence as co
 from shelfwise.operators import correlators
 from shelfwise.operators import recommend as rec
+from shelfwise.operators import search
 
 
 @pytest.mark.parametrize("cap, at_once", [(4, 1), (500, 50), (500, 1_000_000)])
@@ -58,3 +59,36 @@ def test_best_matches_equal_the_ranked_sums_of_all_matches(spark, monkeypatch, l
     assert sorted(best_matches.best_matches(terms, index, 5, clauses).select(*columns).collect()) == sorted(wanted) != []
     lists = best_matches.item_lists(index, index.select("item").distinct().withColumn("code", F.substring("item", 2, 9).cast("int")))
     assert lists.count() < index.count() and lists.agg(F.max(F.size("codes"))).first()[0] <= longest
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def held_by_all(spark):
+    """Thirty items that hold the same property, and as many requests."""
+    items = spark.range(30).select(F.lit("kind").alias("field"), F.lit("book").alias("term"), F.format_string("i%02d", "id").alias("item"))
+    return items.withColumn("source", F.lit("property")), spark.range(30).withColumnRenamed("id", "request_id")
+
+
+def test_requests_do_not_carry_the_items_of_their_terms(spark):
+    items, requests = held_by_all(spark)
+    terms = requests.selectExpr("request_id", "'kind' AS field", "'book' AS term", "1D AS weight", "'property' AS scope")
+    found = best_matches.best_matches(terms, rec.weighted_postings(items), 2)
+    assert "codes" not in plan_of(found)
+    assert sorted((r["request_id"], r["rank"], r["item"]) for r in found.collect()) == [(r, i + 1, f"i0{i}") for r in range(30) for i in range(2)]
+
+
+def test_filtered_items_are_not_shuffled(spark):
+    items, requests = held_by_all(spark)
+    fields = "array(named_struct('name', 'kind', 'values', array('book', 'none'), 'bias', -1D)) AS fields"
+    found = rec.filter_by_fields(requests.selectExpr("request_id", fields), items.select("item", "field", F.array("term").alias("values")))
+    assert "item" not in "".join(line for line in plan_of(found).splitlines() if "Exchange" in line)
+    assert sorted(map(tuple, found.collect())) == [(r, f"i{i:02d}") for r in range(30) for i in range(30)]
+
+
+def test_found_products_are_not_shuffled_before_the_cut(spark):
+    products = spark.range(30).selectExpr("'book' AS term", "format_string('a%02d', id) AS asin", "1L AS tf", "1L AS length")
+    found = search.search_products(products, spark.createDataFrame([(1, "Book"), (2, "no such")], "search_id long, query_text string"), 3)
+    assert "asin" not in "".join(line for line in plan_of(found).splitlines() if "Exchange" in line)
+    assert sorted((r["search_id"], r["rank"], r["asin"], r["hits"]) for r in found.collect()) == [(1, i + 1, f"a0{i}", 30) for i in range(3)]
