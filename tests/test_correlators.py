@@ -29,6 +29,20 @@ def test_lists_equal_those_of_all_scored_pairs(spark, monkeypatch, cap, at_once)
     assert len(found) == len(wanted)
 
 
+def test_all_ratios_are_scored_where_histories_meet(spark, monkeypatch):
+    monkeypatch.setattr(correlators, "ROWS_AT_ONCE", 7)
+    pick = random.Random(5)
+    rows = [(pick.choice("pvvw"), f"u{int(pick.random() ** 2 * 50)}", f"i{int(pick.random() ** 3 * 30)}") for _ in range(900)]
+    actions = spark.createDataFrame(rows, "action string, user string, target string")
+    capped, users = co.cap_interactions(actions), co.count_users(actions)
+    found = correlators.all_correlators(capped, "p", users, F.col("action") != "v")
+    wanted = co.correlator_llr(capped, "p", users).where("action != 'v'")
+    by_key = lambda table: {(r["action"], r["item"], r["term"], r["k11"]): r["llr"] for r in table.collect()}
+    assert by_key(found) == pytest.approx(by_key(wanted), abs=2e-6) and not found.isEmpty()
+    shuffled = found._jdf.queryExecution().optimizedPlan().toString().split("MapInArrow")
+    assert len(shuffled) == 2 and "Join" not in shuffled[0]  # pairs are made after the last shuffle
+
+
 def test_no_pair_has_a_row_of_its_own_in_a_shuffle(spark):
     rows = [("p", f"u{u}", f"i{i}") for u in range(30) for i in range(30)]
     capped = co.cap_interactions(spark.createDataFrame(rows, "action string, user string, target string"))
